@@ -107,3 +107,10 @@ REQUEST_RANGES = {
     "arrival_delay_log": (0.0, 10.0),
     "departure_delay_log": (0.0, 10.0),
 }
+
+# Stored schema of the raw survey table.
+SURVEY_SCHEMA = ", ".join(
+    ["`ID` bigint", "gender string", "age bigint", "customer_type string", "type_of_travel string",
+     "travel_class string", "flight_distance bigint", "departure_delay bigint", "arrival_delay double"]
+    + [f"{c} bigint" for c in RATING_COLUMNS] + ["satisfaction string"]
+)
