@@ -38,3 +38,94 @@ def column_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_pair_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-pair dependence similarity of synthetic rows and the cleaned survey."""
     return fidelity.column_pair_trends(fidelity_input(spark, data_dir))
+
+
+# --- copula fit and draws --------------------------------------------------------------------
+
+import datetime as dt  # noqa: E402
+import logging  # noqa: E402
+import uuid  # noqa: E402
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from contrail import presets  # noqa: E402
+from contrail.operators import profile, synth  # noqa: E402
+from contrail.plans.data_processing import job_dir  # noqa: E402
+from contrail.sources import files, run_table  # noqa: E402
+
+log = logging.getLogger(__name__)
+
+
+def copula_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First half of the copula fit on the cleaned survey: marginals and null rates."""
+    cleaned = cleaned_survey(spark, data_dir)
+    return synth.marginals_frame(spark, synth.fit_marginals(cleaned))
+
+
+def copula_correlation(spark: SparkSession, data_dir: str, seed: int = presets.SPLIT_SEED) -> DataFrame:
+    """Second half of the copula fit: the correlation matrix of the normal scores."""
+    return synth.correlation_frame(spark, synth.fit_copula(cleaned_survey(spark, data_dir), seed=seed))
+
+
+def synthesize_rows(spark: SparkSession, data_dir: str, n: int = presets.SYNTHETIC_ROWS,
+                    seed: int = presets.SPLIT_SEED) -> DataFrame:
+    """n rows drawn from a copula fitted to the cleaned survey, with its schema."""
+    copula = synth.fit_copula(cleaned_survey(spark, data_dir), seed=seed)
+    return synth.sample(spark, copula, n, seed)
+
+
+def score_tables(real: DataFrame, synthetic: DataFrame) -> tuple[float | None, float | None]:
+    fi = fidelity.fidelity_input(real, synthetic)
+    return fidelity.synthetic_scores(fi, real.columns, synthetic.columns)
+
+
+def _report_scores(spark: SparkSession, data_dir: str, work_dir: str | None, name: str,
+                   diagnostic: float | None, quality: float | None, config: dict, extra=None) -> DataFrame:
+    out_dir = job_dir(spark, data_dir, "synthetic", work_dir)
+    cols = [] if extra is None else [extra]
+    report = spark.createDataFrame([(*cols, diagnostic, quality)],
+                                   ("rows_drawn bigint, " if extra is not None else "")
+                                   + "diagnostic_score double, quality_score double")
+    files.write_json_report(report, f"{out_dir}/{name}_report")
+    rows = run_table.run_rows(spark, f"r{uuid.uuid4().hex[:12]}", "synthetic-evaluation", "synthetic",
+                              dt.datetime.now(dt.timezone.utc), ["synthetic"], config,
+                              {"synthetic/diagnostic_score": diagnostic, "synthetic/quality_score": quality})
+    run_table.append_run(f"{out_dir}/runs", rows)
+    return report
+
+
+def synthetic_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Diagnostic and quality scores of the stored synthetic rows against the cleaned survey."""
+    real = cleaned_survey(spark, data_dir)
+    synthetic = read_table(spark, data_dir, SYNTHETIC)
+    diagnostic, quality = score_tables(real, synthetic)
+    return _report_scores(spark, data_dir, work_dir, "stored_rows", diagnostic, quality,
+                          {"source": SYNTHETIC})
+
+
+def synthetic_data_run(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       n: int = presets.SYNTHETIC_ROWS, seed: int = presets.SPLIT_SEED) -> DataFrame:
+    """Fit a copula to the cleaned survey, draw n rows to CSV, read them back and score them."""
+    real = cleaned_survey(spark, data_dir)
+    copula = synth.fit_copula(real, seed=seed)
+    drawn = synth.sample(spark, copula, n, seed)
+    path = job_dir(spark, data_dir, "synthetic", work_dir) + "/drawn_csv"
+    files.write_csv(drawn, path)
+    back = files.read_csv(spark, path, real.schema)
+    diagnostic, quality = score_tables(real, back)
+    return _report_scores(spark, data_dir, work_dir, "drawn_rows", diagnostic, quality,
+                          {"n_samples": n, "seed": seed}, extra=back.count())
+
+
+def dashboard_synthetic_preview(spark: SparkSession, data_dir: str, n: int = presets.DASHBOARD_DRAW_ROWS,
+                                sample_rows: int = presets.DASHBOARD_SAMPLE_ROWS,
+                                seed: int = presets.SPLIT_SEED) -> DataFrame:
+    """Fit a copula on a seeded sample of raw rows and draw n rows; logs the side-by-side statistics."""
+    if not 100 <= n <= 10_000:
+        raise ValueError("n must be between 100 and 10,000")
+    fit_rows = profile.sample_exact(read_survey(spark, data_dir), sample_rows, seed).checkpoint(eager=True)
+    copula = synth.fit_copula(fit_rows, seed=seed)
+    drawn = synth.sample(spark, copula, n, seed).checkpoint(eager=True)
+    compared = profile.compare_profiles(fit_rows, drawn)
+    log.info("compared %d statistics of sampled and drawn rows", compared.count())
+    return drawn
