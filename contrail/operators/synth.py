@@ -183,7 +183,9 @@ def fit_correlation(df: DataFrame, marginals: dict[str, Marginal], columns: list
     k = len(columns)
     if k == 0:
         return np.zeros((0, 0)), np.zeros((0, 0))
-    z = normal_scores(df, marginals, columns, seed)
+    # The scores are materialised before the aggregate so that the score
+    # expressions and the covariance aggregates compile as separate stages.
+    z = normal_scores(df, marginals, columns, seed).checkpoint(eager=True)
     aggs = []
     for i in range(k):
         for j in range(i + 1, k):

@@ -38,6 +38,16 @@ def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SURVEY)
 
 
+def cleaned_survey(spark: SparkSession, data_dir: str, keep_id: bool = False) -> DataFrame:
+    """The cleaned survey, its deduplicated rows checkpointed once.
+
+    Jobs that read the cleaned table several times (fidelity scores,
+    copula fits, drift) then re-read the checkpoint instead of repeating
+    the deduplication shuffle on every pass.
+    """
+    return prepare.clean(read_survey(spark, data_dir), keep_id=keep_id, persist=materialize).table
+
+
 # --- cleaning --------------------------------------------------------------------------------
 
 
@@ -168,7 +178,7 @@ def split_store(spark: SparkSession, data_dir: str, part: str = "validation",
 def processed_parquet_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the nine-column cleaned survey as Parquet (replacing) and read it back."""
     out_dir = job_dir(spark, data_dir, "processed", work_dir)
-    cleaned = prepare.clean(read_survey(spark, data_dir), keep_id=False).table
+    cleaned = cleaned_survey(spark, data_dir)
     return files.parquet_roundtrip(cleaned, f"{out_dir}/cleaned")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from contrail import presets
 from contrail.operators import ensemble, metrics, prepare, tracking
-from contrail.plans.data_processing import CLEAN_SURVEY_SQL, SQL_LABEL_CODE, job_dir, read_survey
+from contrail.plans.data_processing import CLEAN_SURVEY_SQL, SQL_LABEL_CODE, cleaned_survey, job_dir, read_survey
 from contrail.sources import files
 from contrail.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def weighted_ensemble(spark: SparkSession, data_dir: str, rounds: int = 25) -> D
 
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of departure_delay_log as a prediction of arrival_delay_log on the cleaned survey."""
-    cleaned = prepare.clean(read_survey(spark, data_dir), keep_id=False).table
+    cleaned = cleaned_survey(spark, data_dir)
     return metrics.regression_errors(cleaned, presets.ARRIVAL_DELAY_LOG, presets.DEPARTURE_DELAY_LOG)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from contrail import presets
 from contrail.operators import prepare, profile
 from contrail.operators.quantiles import exact_quantiles
-from contrail.plans.data_processing import CLEANED_WITH_ID_SQL, read_survey
+from contrail.plans.data_processing import CLEANED_WITH_ID_SQL, cleaned_survey, read_survey
 from contrail.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = presets.DASHBOARD_
 
 def compare_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the cleaned survey and of the synthetic rows side by side."""
-    real = prepare.clean(read_survey(spark, data_dir), keep_id=False).table
+    real = cleaned_survey(spark, data_dir)
     synthetic = read_table(spark, data_dir, "synthetic_passengers")
     return profile.compare_profiles(real, synthetic)
 

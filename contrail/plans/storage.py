@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail import presets
 from contrail.operators import encode, prepare
-from contrail.plans.data_processing import CLEAN_SURVEY_SQL, SURVEY, job_dir, read_survey
+from contrail.plans.data_processing import CLEAN_SURVEY_SQL, SURVEY, cleaned_survey, job_dir, read_survey
 from contrail.sources import files, relational
 from contrail.sources.tables import read_table, table_path
 
@@ -32,7 +32,7 @@ def synthetic_csv_roundtrip(spark: SparkSession, data_dir: str, work_dir: str |
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the distinct values of each categorical column of the cleaned survey."""
-    cleaned = prepare.clean(read_survey(spark, data_dir), keep_id=False).table
+    cleaned = cleaned_survey(spark, data_dir)
     return encode.category_dictionary(cleaned)
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import fidelity, prepare
-from contrail.plans.data_processing import read_survey
+from contrail import presets
+from contrail.operators import fidelity, profile, synth
+from contrail.plans.data_processing import cleaned_survey, job_dir, read_survey
+from contrail.sources import files, run_table
 from contrail.sources.tables import read_table
 
-SYNTHETIC = "synthetic_passengers"
-
+log = logging.getLogger(__name__)
 
-def cleaned_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.clean(read_survey(spark, data_dir), keep_id=False).table
+SYNTHETIC = "synthetic_passengers"
 
 
 def fidelity_input(spark: SparkSession, data_dir: str) -> fidelity.FidelityInput:
@@ -42,19 +46,6 @@ def column_pair_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- copula fit and draws --------------------------------------------------------------------
 
-import datetime as dt  # noqa: E402
-import logging  # noqa: E402
-import uuid  # noqa: E402
-
-from pyspark.sql import functions as F  # noqa: E402
-
-from contrail import presets  # noqa: E402
-from contrail.operators import profile, synth  # noqa: E402
-from contrail.plans.data_processing import job_dir  # noqa: E402
-from contrail.sources import files, run_table  # noqa: E402
-
-log = logging.getLogger(__name__)
-
 
 def copula_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
     """First half of the copula fit on the cleaned survey: marginals and null rates."""
