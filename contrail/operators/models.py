@@ -75,16 +75,24 @@ def coding_statement(spec: FeatureSpec, codes: dict[str, dict[str, int]], fills:
 
 def forest(trees: int = presets.FOREST_TREES, depth: int = presets.FOREST_MAX_DEPTH,
            min_split: int = presets.FOREST_MIN_SPLIT, seed: int = presets.FOREST_SEED,
-           impurity: str = "gini", bootstrap: bool = True, max_bins: int = 32) -> RandomForestClassifier:
-    """A random forest; a minimum split size of s rows maps to at least ceil(s / 2) rows per child."""
+           impurity: str = "gini", bootstrap: bool = True, max_bins: int = 32,
+           memory_mb: int = 1024) -> RandomForestClassifier:
+    """A random forest; a minimum split size of s rows maps to at least ceil(s / 2) rows per child.
+
+    Node ids are cached between levels and ``memory_mb`` bounds the
+    statistics gathered per pass, so more tree nodes are split per pass
+    over the data; the fitted model does not depend on either setting.
+    """
     return RandomForestClassifier(
         featuresCol=FEATURES_COL, labelCol=LABEL_COL, numTrees=trees, maxDepth=depth,
         minInstancesPerNode=max(1, math.ceil(min_split / 2)), seed=seed, impurity=impurity,
-        featureSubsetStrategy="sqrt", bootstrap=bootstrap, maxBins=max_bins)
+        featureSubsetStrategy="sqrt", bootstrap=bootstrap, maxBins=max_bins,
+        cacheNodeIds=True, maxMemoryInMB=memory_mb)
 
 
 def boosted_trees(iterations: int = 30, depth: int = 5, seed: int = presets.FOREST_SEED) -> GBTClassifier:
-    return GBTClassifier(featuresCol=FEATURES_COL, labelCol=LABEL_COL, maxIter=iterations, maxDepth=depth, seed=seed)
+    return GBTClassifier(featuresCol=FEATURES_COL, labelCol=LABEL_COL, maxIter=iterations, maxDepth=depth, seed=seed,
+                         cacheNodeIds=True, maxMemoryInMB=1024)
 
 
 def logistic(reg: float = 0.01, iterations: int = 100) -> LogisticRegression:
