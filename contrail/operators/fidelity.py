@@ -11,7 +11,9 @@ Definitions (every score lies in [0, 1], 1 meaning identical):
   column; id, distinct values divided by rows.
 * structure: column names in both tables over names in either.
 * column shape: numerical, 1 minus the two-sample Kolmogorov-Smirnov
-  statistic; categorical, 1 minus the total variation distance.
+  statistic (values compared at 9 decimals, so that last-bit differences
+  between math libraries do not split ties); categorical, 1 minus the total
+  variation distance.
 * pair trend: both numerical, 1 - |r_real - r_synth| / 2 (Pearson r, null
   when undefined); otherwise 1 minus the total variation distance of the
   joint distribution, numerical columns cut into 10 equal-width bins over
@@ -36,6 +38,7 @@ from contrail.operators.profile import _distinct_long
 KIND_ORDER = ["boolean", "id", "categorical", "numerical"]
 PAIR_BINS = 10
 RANK_BUCKETS = 256
+VALUE_DECIMALS = 9
 
 
 def detect_column_kinds(df: DataFrame) -> list[tuple[str, str]]:
@@ -83,8 +86,11 @@ def _long_values(df: DataFrame, columns: list[str], as_text: bool) -> DataFrame:
     if as_text:
         vals = [F.struct(F.lit(c).alias("column"), qcol(c).cast("string").alias("value")) for c in columns]
     else:
+        # Rounded to 9 decimals so that one quantity computed by two math libraries
+        # (which may differ in the last bit) counts as one value.
         vals = [F.struct(F.lit(c).alias("column"),
-                         missing_to_null(c, df.schema[c].dataType).cast("double").alias("value")) for c in columns]
+                         F.round(missing_to_null(c, df.schema[c].dataType).cast("double"), VALUE_DECIMALS).alias("value"))
+                for c in columns]
     return df.select(F.explode(F.array(*vals)).alias("p")).select("p.column", "p.value")
 
 

@@ -175,9 +175,14 @@ def impute_median(df: DataFrame, column: str = presets.ARRIVAL_DELAY, median: fl
 
 
 def log1p_or_null(c: Column) -> Column:
-    """ln(1 + x); null for null, NaN, or x at or below -1."""
+    """ln(1 + x); null for null, NaN, or x at or below -1.
+
+    Computed literally as the natural log of 1 + x (not ``log1p``), so that
+    values agree bit for bit with other tables built the same way; delays
+    are whole minutes, where the two differ only in the last bit.
+    """
     x = c.cast("double")
-    return F.when((x > -1.0) & ~F.isnan(x), F.log1p(x))
+    return F.when((x > -1.0) & ~F.isnan(x), F.log(F.lit(1.0) + x))
 
 
 def log1p_features(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:

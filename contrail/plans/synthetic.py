@@ -120,3 +120,91 @@ def dashboard_synthetic_preview(spark: SparkSession, data_dir: str, n: int = pre
     compared = profile.compare_profiles(fit_rows, drawn)
     log.info("compared %d statistics of sampled and drawn rows", compared.count())
     return drawn
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _kind_sql(name: str, dtype: str, table: str) -> str:
+    q = f'"{name}"'
+    lowered = name.lower()
+    id_named = lowered == "id" or lowered.endswith("_id")
+    rules = []
+    if dtype == "double":
+        return f"SELECT '{name}' AS \"column\", 'numerical' AS kind"
+    if dtype in ("bigint", "int", "string") and id_named:
+        rules.append(f"WHEN count({q}) = count(*) AND count(DISTINCT {q}) = count({q}) THEN 'id'")
+    if dtype == "string":
+        rules.append("WHEN count(*) >= 0 THEN 'categorical'")
+    if dtype in ("bigint", "int"):
+        rules.append(f"WHEN coalesce(min({q}) >= 0, true) AND count(DISTINCT {q}) <= 10 THEN 'categorical'")
+    return f"SELECT '{name}' AS \"column\", CASE {' '.join(rules)} ELSE 'numerical' END AS kind FROM {table}"
+
+
+def _survey_types():
+    return ([("ID", "bigint"), ("gender", "string"), ("age", "bigint"), ("customer_type", "string"),
+             ("type_of_travel", "string"), ("travel_class", "string"), ("flight_distance", "bigint"),
+             ("departure_delay", "bigint"), ("arrival_delay", "double")]
+            + [(c, "bigint") for c in presets.RATING_COLUMNS] + [("satisfaction", "string")])
+
+
+DETECT_COLUMN_KINDS_SQL = "\nUNION ALL\n".join(_kind_sql(c, t, "survey_responses") for c, t in _survey_types())
+
+# Kinds of the cleaned survey's columns under the same rules (age has more than ten values).
+CLEANED_NUMERICAL = ["age", "flight_distance", "arrival_delay_log", "departure_delay_log"]
+CLEANED_CATEGORICAL = ["gender", "customer_type", "type_of_travel", "travel_class", "satisfaction"]
+CLEANED_ORDER = ["gender", "age", "customer_type", "type_of_travel", "travel_class", "flight_distance",
+                 "satisfaction", "arrival_delay_log", "departure_delay_log"]
+
+
+def _cleaned_sql() -> str:
+    from contrail.plans.data_processing import CLEAN_SURVEY_SQL
+    return CLEAN_SURVEY_SQL
+
+
+def _marginal_sql() -> str:
+    parts = []
+    for c in CLEANED_NUMERICAL:
+        levels = ", ".join(f"{i / 100!r}" for i in range(101))
+        parts.append(f"""
+SELECT '{c}' AS "column", 'numerical' AS kind, CAST(pos - 1 AS INTEGER) AS position, (pos - 1) / 100 AS level,
+       q[pos] AS value, CAST(NULL AS VARCHAR) AS category, CAST(NULL AS DOUBLE) AS share,
+       (SELECT 1 - count({c}) / count(*) FROM real_table) AS null_rate
+FROM (SELECT quantile_cont({c}, [{levels}]) AS q FROM real_table), range(1, 102) t(pos)""")
+    for c in CLEANED_CATEGORICAL:
+        parts.append(f"""
+SELECT '{c}', 'categorical', CAST(row_number() OVER (ORDER BY value) AS INTEGER), sum(n) OVER (ORDER BY value) / sum(n) OVER (),
+       NULL, value, n / sum(n) OVER (), (SELECT 1 - count({c}) / count(*) FROM real_table)
+FROM (SELECT CAST({c} AS VARCHAR) AS value, count(*) AS n FROM real_table WHERE {c} IS NOT NULL GROUP BY 1)""")
+    return f"WITH real_table AS ({_cleaned_sql()})\n" + "\nUNION ALL\n".join(parts)
+
+
+COPULA_MARGINALS_SQL = _marginal_sql()
+
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c.endswith("_log") else "")
+                         for c in CLEANED_ORDER)
+
+
+def _fidelity_tables() -> str:
+    return (f"WITH real_table AS (SELECT * FROM ({_cleaned_sql()}) WHERE {_COMPLETE}),\n"
+            f"synth AS (SELECT * FROM synthetic_passengers WHERE {_COMPLETE})")
+
+
+SYNTHETIC_DIAGNOSTIC_SQL = _fidelity_tables() + "\n" + "\nUNION ALL\n".join(
+    [f"""SELECT '{c}' AS "column", 'numerical' AS kind,
+       avg(CAST({c} BETWEEN (SELECT min({c}) FROM real_table) AND (SELECT max({c}) FROM real_table) AS DOUBLE)) AS validity
+FROM synth""" for c in CLEANED_NUMERICAL]
+    + [f"""SELECT '{c}', 'categorical',
+       avg(CAST(CAST({c} AS VARCHAR) IN (SELECT CAST({c} AS VARCHAR) FROM real_table) AS DOUBLE))
+FROM synth""" for c in CLEANED_CATEGORICAL])
+
+COLUMN_SHAPES_SQL = _fidelity_tables() + "\n" + "\nUNION ALL\n".join(
+    [f"""SELECT '{c}' AS "column", 'numerical' AS kind, 1 - max(abs(cr - cs)) AS score FROM (
+  SELECT sum(nr) OVER (ORDER BY v) / sum(nr) OVER () AS cr, sum(ns) OVER (ORDER BY v) / sum(ns) OVER () AS cs
+  FROM (SELECT v, sum(nr) AS nr, sum(ns) AS ns FROM (
+          SELECT round(CAST({c} AS DOUBLE), 9) AS v, 1 AS nr, 0 AS ns FROM real_table
+          UNION ALL SELECT round(CAST({c} AS DOUBLE), 9), 0, 1 FROM synth) GROUP BY v))""" for c in CLEANED_NUMERICAL]
+    + [f"""SELECT '{c}', 'categorical', 1 - 0.5 * sum(abs(pr - ps)) FROM (
+  SELECT coalesce(r.n, 0) / (SELECT count(*) FROM real_table) AS pr, coalesce(s.n, 0) / (SELECT count(*) FROM synth) AS ps
+  FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM real_table GROUP BY 1) r
+  FULL JOIN (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM synth GROUP BY 1) s USING (v))"""
+       for c in CLEANED_CATEGORICAL])
