@@ -38,6 +38,8 @@ from contrail.operators.fidelity import detect_column_kinds
 from contrail.operators.quantiles import exact_quantiles
 
 GRID = [i / 100 for i in range(101)]
+# Category lists become literals of the draw plan, so their size is checked before collecting.
+MAX_CATEGORIES = 100_000
 EPS = 1e-9
 
 
@@ -85,8 +87,13 @@ def fit_marginals(df: DataFrame, kinds: list[tuple[str, str]] | None = None) ->
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"), qcol(c).cast("string").alias("value")) for c in categorical
         ])).alias("p")).select("p.column", "p.value").where(F.col("value").isNotNull())
-        counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).collect()
-        for r in counts:
+        counted = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        sizes = {r["column"]: r["k"] for r in counted.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+        too_many = {c: k for c, k in sizes.items() if k > MAX_CATEGORIES}
+        if too_many:
+            raise ValueError(f"categorical columns with more than {MAX_CATEGORIES} values cannot be modelled "
+                             f"as copula marginals: {too_many}")
+        for r in counted.collect():
             shares.setdefault(r["column"], []).append((r["value"], int(r["n"])))
     for i, (c, k) in enumerate(kinds):
         filled = rows[f"n{i}"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from contrail import presets
-from contrail.operators import ensemble, metrics, prepare, tracking
+from contrail.operators import ensemble, metrics, tracking
 from contrail.plans.data_processing import CLEAN_SURVEY_SQL, SQL_LABEL_CODE, cleaned_survey, job_dir, read_survey
 from contrail.sources import files
 from contrail.sources.tables import read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import presets
-from contrail.operators import encode, prepare
+from contrail.operators import encode
 from contrail.plans.data_processing import CLEAN_SURVEY_SQL, SURVEY, cleaned_survey, job_dir, read_survey
 from contrail.sources import files, relational
 from contrail.sources.tables import read_table, table_path
