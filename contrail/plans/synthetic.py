@@ -208,3 +208,38 @@ COLUMN_SHAPES_SQL = _fidelity_tables() + "\n" + "\nUNION ALL\n".join(
   FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM real_table GROUP BY 1) r
   FULL JOIN (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM synth GROUP BY 1) s USING (v))"""
        for c in CLEANED_CATEGORICAL])
+
+
+def _pair_cell(c: str, table: str) -> str:
+    if c in CLEANED_NUMERICAL:
+        lo = f"(SELECT min({c}) FROM real_table)"
+        hi = f"(SELECT max({c}) FROM real_table)"
+        return (f"CASE WHEN {hi} = {lo} THEN CASE WHEN {c} > {hi} THEN '10' ELSE '1' END "
+                f"ELSE CAST(least(10, greatest(1, CAST(ceil(({c} - {lo}) / (({hi} - {lo}) / 10)) AS INTEGER))) AS VARCHAR) END")
+    return f"CAST({c} AS VARCHAR)"
+
+
+def _pair_sql(a: str, b: str) -> str:
+    if a in CLEANED_NUMERICAL and b in CLEANED_NUMERICAL:
+        r = f"covar_samp({a}, {b}) / nullif(stddev_samp({a}) * stddev_samp({b}), 0)"
+        return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, 'correlation' AS metric, "
+                f"1 - abs((SELECT {r} FROM real_table) - (SELECT {r} FROM synth)) / 2 AS score")
+    return f"""SELECT '{a}' AS col_a, '{b}' AS col_b, 'contingency' AS metric,
+       1 - 0.5 * sum(abs(coalesce(r.p, 0) - coalesce(s.p, 0))) AS score FROM
+  (SELECT {_pair_cell(a, 'real_table')} AS va, {_pair_cell(b, 'real_table')} AS vb,
+          count(*) / (SELECT count(*) FROM real_table) AS p FROM real_table GROUP BY 1, 2) r
+  FULL JOIN (SELECT {_pair_cell(a, 'synth')} AS va, {_pair_cell(b, 'synth')} AS vb,
+          count(*) / (SELECT count(*) FROM synth) AS p FROM synth GROUP BY 1, 2) s USING (va, vb)"""
+
+
+_SCORED = [c for c in CLEANED_ORDER]
+COLUMN_PAIR_TRENDS_SQL = _fidelity_tables() + "\n" + "\nUNION ALL\n".join(
+    _pair_sql(_SCORED[i], _SCORED[j]) for i in range(len(_SCORED)) for j in range(i + 1, len(_SCORED)))
+
+SYNTHETIC_SCORES_SQL = f"""
+WITH d AS ({SYNTHETIC_DIAGNOSTIC_SQL}),
+sh AS ({COLUMN_SHAPES_SQL}),
+pt AS ({COLUMN_PAIR_TRENDS_SQL})
+SELECT ((SELECT avg(validity) FROM d) + 1.0) / 2 AS diagnostic_score,
+       ((SELECT avg(score) FROM sh) + (SELECT avg(score) FROM pt)) / 2 AS quality_score
+"""
