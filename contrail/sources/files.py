@@ -59,16 +59,26 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` with an explicit schema (no inference)."""
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    """Read CSV written by ``write_csv`` with an explicit schema (no inference).
+
+    A quoted empty field is an empty string and an unquoted one is null:
+    quoted empties are read as a control-character mark first (Spark would
+    otherwise read both as null) and turned back into empty strings.
+    """
+    df = (spark.read.schema(schema)
+          .option("header", True)
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("emptyValue", EMPTY_MARK)
+          .option("mode", "FAILFAST")
+          .csv(path))
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(f"`{c}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`"))
+                           for c in text})
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
