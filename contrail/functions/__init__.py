@@ -6,6 +6,7 @@ from contrail.functions.columns import (
     is_integral_type,
     missing_to_null,
     qcol,
+    utc_date,
 )
 from contrail.functions.hashing import seeded_hash, seeded_uniform
 from contrail.functions.normal import normal_cdf, normal_ppf
@@ -17,6 +18,7 @@ __all__ = [
     "is_integral_type",
     "missing_to_null",
     "qcol",
+    "utc_date",
     "seeded_hash",
     "seeded_uniform",
     "normal_cdf",

@@ -38,3 +38,8 @@ def missing_to_null(name: str, dtype: T.DataType) -> Column:
     if is_floating_type(dtype):
         return F.when(~F.isnan(c), c)
     return c
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
