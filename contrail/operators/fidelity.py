@@ -105,9 +105,11 @@ def _tagged_counts(a: DataFrame, b: DataFrame, columns: list[str], as_text: bool
 
 def total_variation(a: DataFrame, b: DataFrame, columns: list[str]) -> DataFrame:
     """(column, tvd): half the summed absolute difference of value shares (text exact)."""
-    counts = _tagged_counts(a, b, columns, as_text=True)
-    totals = Window.partitionBy("column")
-    return (counts.withColumn("ta", F.sum("na").over(totals)).withColumn("tb", F.sum("nb").over(totals))
+    # The per-value counts are read twice; checkpointing them keeps both tables' lineage to one pass.
+    counts = _tagged_counts(a, b, columns, as_text=True).checkpoint(eager=True)
+    # Per-column totals are a small aggregate (one row per column), broadcast back.
+    totals = counts.groupBy("column").agg(F.sum("na").alias("ta"), F.sum("nb").alias("tb"))
+    return (counts.join(F.broadcast(totals), "column")
             .groupBy("column")
             .agg((F.lit(0.5) * F.sum(F.abs(F.try_divide(F.col("na"), F.col("ta")) - F.try_divide(F.col("nb"), F.col("tb")))))
                  .alias("tvd")))
@@ -120,7 +122,8 @@ def ks_statistic(a: DataFrame, b: DataFrame, columns: list[str], buckets: int =
     bucket with bucket offsets from a small table, so no column is sorted
     in a single task.
     """
-    counts = _tagged_counts(a, b, columns, as_text=False)
+    # The per-value counts feed four steps; checkpointing them computes both inputs once.
+    counts = _tagged_counts(a, b, columns, as_text=False).checkpoint(eager=True)
     grid = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy("column").agg(F.percentile_approx("value", grid, 10 * buckets).alias("bounds"),
                                           F.sum("na").alias("ta"), F.sum("nb").alias("tb"))
@@ -268,8 +271,9 @@ def column_pair_trends(fi: FidelityInput) -> DataFrame:
 
         ja, jb = joint(real, "na"), joint(synth, "nb")
         j = ja.join(jb, ["col_a", "col_b", "va", "vb"], "full").fillna(0, ["na", "nb"])
-        per_pair = Window.partitionBy("col_a", "col_b")
-        tv = (j.withColumn("ta", F.sum("na").over(per_pair)).withColumn("tb", F.sum("nb").over(per_pair))
+        # Per-pair totals are a small aggregate (one row per pair), broadcast back.
+        totals = j.groupBy("col_a", "col_b").agg(F.sum("na").alias("ta"), F.sum("nb").alias("tb"))
+        tv = (j.join(F.broadcast(totals), ["col_a", "col_b"])
               .groupBy("col_a", "col_b")
               .agg((F.lit(1.0) - F.lit(0.5) * F.sum(F.abs(F.try_divide(F.col("na"), F.col("ta"))
                                                          - F.try_divide(F.col("nb"), F.col("tb"))))).alias("score"))
