@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail import presets
 from contrail.operators import fidelity, profile, synth
-from contrail.plans.data_processing import cleaned_survey, job_dir, read_survey
+from contrail.plans.data_processing import CLEAN_SURVEY_SQL, cleaned_survey, job_dir, read_survey
 from contrail.sources import files, run_table
 from contrail.sources.tables import read_table
 
@@ -157,7 +157,6 @@ CLEANED_ORDER = ["gender", "age", "customer_type", "type_of_travel", "travel_cla
 
 
 def _cleaned_sql() -> str:
-    from contrail.plans.data_processing import CLEAN_SURVEY_SQL
     return CLEAN_SURVEY_SQL
 
 
