@@ -80,10 +80,13 @@ def validation_metrics(bundle: models.Bundle, validation: DataFrame) -> dict:
 def train_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                    trees: int = presets.FOREST_TREES, depth: int = presets.FOREST_MAX_DEPTH,
                    min_split: int = presets.FOREST_MIN_SPLIT, seed: int = presets.FOREST_SEED,
-                   prepared: PreparedSurvey | None = None, reuse: bool = True) -> TrainedBaseline:
+                   prepared: PreparedSurvey | None = None, reuse: bool = True,
+                   measure: bool = True) -> TrainedBaseline:
     """Fit the baseline forest on the train part (dictionary from train rows) and save it.
 
     A model saved earlier from identical train rows and settings is reused.
+    ``measure`` scores the validation part for the logged accuracy; callers
+    that evaluate the saved model themselves skip it.
     """
     ws = training_workspace(spark, data_dir, work_dir)
     prepared = prepared or prepare_survey(spark, data_dir, work_dir)
@@ -103,8 +106,9 @@ def train_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = No
                                 info={"fit_time": fit.fit_seconds})
         train.unpersist()
     train_rows = prepared.split_sizes()["train"]
-    accuracy = validation_metrics(bundle, validation)["accuracy"]
-    log.info("baseline forest validation accuracy: %.4f", accuracy)
+    accuracy = validation_metrics(bundle, validation)["accuracy"] if measure else float("nan")
+    if measure:
+        log.info("baseline forest validation accuracy: %.4f", accuracy)
     return TrainedBaseline(prepared, bundle, path, train_rows, accuracy)
 
 
@@ -132,7 +136,7 @@ def evaluate_saved(spark: SparkSession, model_path: str, validation: DataFrame,
 
 def evaluate_baseline_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validation rows, accuracy and F1 of class 1 of the saved baseline forest."""
-    t = train_baseline(spark, data_dir, work_dir)
+    t = train_baseline(spark, data_dir, work_dir, measure=False)
     ws = training_workspace(spark, data_dir, work_dir)
     r = evaluate_saved(spark, t.model_path, t.prepared.part(spark, "validation"), ws)
     return spark.createDataFrame([(r["rows"], r["accuracy"], r["f1"])], "rows bigint, accuracy double, f1 double")
@@ -145,14 +149,14 @@ def default_training_run(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The saved baseline forest's class for every validation row."""
-    t = train_baseline(spark, data_dir, work_dir)
+    t = train_baseline(spark, data_dir, work_dir, measure=False)
     bundle = model_store.load_bundle(spark, t.model_path)
     return bundle.predict(t.prepared.part(spark, "validation")).select(presets.ID, "prediction")
 
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save the baseline forest (replacing), reload it, and predict validation rows with both."""
-    t = train_baseline(spark, data_dir, work_dir)
+    t = train_baseline(spark, data_dir, work_dir, measure=False)
     ws = training_workspace(spark, data_dir, work_dir)
     path = f"{ws.models}/stored_{BASELINE_NAME}"
     model_store.save_bundle(spark, t.bundle, path, replace=True)
