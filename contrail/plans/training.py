@@ -335,3 +335,8 @@ def full_training_run(spark: SparkSession, data_dir: str, work_dir: str | None =
         [("baseline", BASELINE_NAME, "f1", float(baseline["f1"])),
          ("search", search["best_model"], "f1", float(search["f1"]))],
         "job string, model string, metric string, value double")
+
+
+def model_search_medium_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The medium_quality search: one fit per family, internal 10% holdout, 120 s budget."""
+    return model_search_run(spark, data_dir, work_dir, preset="medium_quality", time_limit=120)
