@@ -12,7 +12,7 @@ MAX_PASSES = 3
 #: Words in a block, the unit of apportionment.
 BLOCK_WORDS = 32
 #: Words that one shard holds, about.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 500_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
