@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import slices
 from contrail.llm.shingles import byte_sums, mix, span_hashes
 from contrail.llm.suffix_array import LONGEST, repeats
 
@@ -30,7 +31,9 @@ FREQUENT = 2_000
 #: Texts are cut in segments of so many bytes, to bound memory.
 SEGMENT = 1 << 22
 #: Bytes of pieces whose suffixes are sorted together.
-SORTED_BYTES = 1_000_000
+SORTED_BYTES = 400_000
+#: Pieces that are compared with each other before they leave their task.
+COMPARED_PIECES = 200_000
 
 _PIECES = "doc_id bigint, name bigint, content bigint, place bigint, repeated boolean"
 
@@ -67,34 +70,42 @@ def cut(data: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All pieces of the texts.  ``place`` packs a piece's first start and number of starts.
 
-    Pieces that equal an earlier one of the same batch are marked as repeated
+    Pieces that equal an earlier one of the few before are marked as repeated
     at once and get a name of their own, so that a passage in very many
     documents doesn't send them all to one task.
     """
-    for batch in batches:
-        rows: list[tuple[np.ndarray, ...]] = []
+    rows: list[tuple[np.ndarray, ...]] = []
+    held = 0
+    for batch in slices(batches):
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
             for begin in range(0, max(len(data) - LENGTH + 1, 0), SEGMENT):
                 starts, counts, names, contents = cut(data[begin : begin + SEGMENT + LENGTH - 1], ANCHOR)
                 rows.append((np.full(len(starts), doc_id, np.int64), names, contents, (starts + begin) << 8 | counts))
-        if not rows:
-            continue
-        ids, names, contents, places = (np.concatenate(column) for column in zip(*rows))
-        order = np.lexsort((places, ids, contents, names))
-        same = (names[order][1:] == names[order][:-1]) & (contents[order][1:] == contents[order][:-1])
-        repeated = np.zeros(len(order), bool)
-        repeated[order[1:][same]] = True
-        names[repeated] = mix((ids[repeated] ^ (places[repeated] << 20)).view(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (ids, names, contents, places, repeated)],
-            ["doc_id", "name", "content", "place", "repeated"],
-        )
+                held += len(starts)
+        if held > COMPARED_PIECES:
+            yield _mark_repeated(rows)
+            rows, held = [], 0
+    if held:
+        yield _mark_repeated(rows)
+
+
+def _mark_repeated(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    ids, names, contents, places = (np.concatenate(column) for column in zip(*rows))
+    order = np.lexsort((places, ids, contents, names))
+    same = (names[order][1:] == names[order][:-1]) & (contents[order][1:] == contents[order][:-1])
+    repeated = np.zeros(len(order), bool)
+    repeated[order[1:][same]] = True
+    names[repeated] = mix((ids[repeated] ^ (places[repeated] << 20)).view(np.uint64)).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (ids, names, contents, places, repeated)],
+        ["doc_id", "name", "content", "place", "repeated"],
+    )
 
 
 def _slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the pieces asked for; pieces of frequent names are cut again by a longer anchor."""
-    for batch in batches:
+    for batch in slices(batches):
         ids, names, places, pieces = [], [], [], []
         for doc_id, text, asked in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "asked"))):
             data = text.encode("utf-8", "replace")
@@ -169,7 +180,7 @@ def _sort_some(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         columns: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
         for text, sorted_out, whole in zip(*(batch[c].to_pylist() for c in ("text", "found", "repeated"))):
             data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
@@ -184,18 +195,19 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns["n_spans"].append(int((np.diff(np.r_[False, gone].astype(np.int8)) == 1).sum()))
             columns["kept"].append(data[~gone].tobytes())
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        others = [n for n in batch.schema.names if n not in ("text", "found", "repeated")]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), *(pa.array(v, t) for v, t in zip(columns.values(), types))],
-            ["doc_id", *columns],
+            [*(batch[n] for n in others), *(pa.array(v, t) for v, t in zip(columns.values(), types))],
+            [*others, *columns],
         )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte of a 100-byte string that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before it in the same one.
     Strings are judged on the input, not on what is left, and never cross
-    documents.  Returns doc_id, n_bytes, n_removed, n_spans (runs of removed
+    documents.  Returns doc_id, the columns ``carry``, n_bytes, n_removed, n_spans (runs of removed
     bytes) and kept, the remaining bytes.  Null and short texts lose nothing; ids
     must not be null or repeat; an empty table gives none.  ``kept`` may begin or
     end inside a character.
@@ -227,6 +239,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_list("place").alias("found"))
     )
     removed = marked.select("doc_id", "repeated").join(found, "doc_id", "left")
-    return texts.join(removed, "doc_id", "left").select("doc_id", "text", "found", "repeated").mapInArrow(
-        _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    )
+    rows = docs.select("doc_id", *carry, "text").join(removed, "doc_id", "left")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select("doc_id", *carry).schema)
+    return rows.mapInArrow(_remove, f"{kinds}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -44,14 +44,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier; drop documents of which nothing is left."""
-    left = suffix_dedup.remove_repeats(docs)
+    left = suffix_dedup.remove_repeats(docs, carry=("lang", "source"))
     # A cut inside a character leaves an incomplete one, which goes too.
     valid = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     text = F.when(F.col("n_removed") > 0, valid).otherwise(F.col("kept").cast("string"))
     return (
-        left.select("doc_id", text.alias("text"))
+        left.select("doc_id", text.alias("text"), "lang", "source")
         .where(F.trim("text") != "")
-        .join(docs.select("doc_id", "lang", "source"), "doc_id")
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .select(COLUMNS)
     )
