@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import slices
+
 #: Length of a hypervector.
 DIMENSIONS = 512
 #: Symbols: 0 between words, 1 to 26 for a to z, the rest shared by all other letters.
@@ -37,7 +39,7 @@ def _gram_vectors(seed: int) -> np.ndarray:
     sequence is marked by a permutation (a rotation), and the three are bound by
     multiplication.
     """
-    letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+    letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     pairs = first[:, None, :] * second[None, :, :]
     return (pairs[:, :, None, :] * letters).reshape(-1, DIMENSIONS)
@@ -66,7 +68,7 @@ def learn_profiles(labelled: DataFrame, seed: int = 7) -> dict[str, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches):
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 grams, counts = _gram_counts(text)
                 if lang not in totals:
@@ -87,7 +89,7 @@ def learn_profiles(labelled: DataFrame, seed: int = 7) -> dict[str, np.ndarray]:
     )
     vectors = _gram_vectors(seed)
     return {
-        lang: own["n"].to_numpy(np.float32) @ vectors[own["gram"].to_numpy()]
+        lang: own["n"].to_numpy(np.float32) @ vectors[own["gram"].to_numpy()].astype(np.float32)
         for lang, own in rows.groupby("lang", sort=True)
     }
 
@@ -105,7 +107,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], seed: in
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = _gram_vectors(seed)
-        for batch in batches:
+        for batch in slices(batches):
             found, scores = [], []
             for text in batch["text"].to_pylist():
                 grams, counts = _gram_counts(text)
@@ -113,7 +115,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], seed: in
                     found.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                bundle = counts.astype(np.float32) @ vectors[grams]
+                bundle = counts.astype(np.float32) @ vectors[grams].astype(np.float32)
                 cosines = prototypes @ bundle / max(float(np.linalg.norm(bundle)), 1e-9)
                 best = int(np.argmax(cosines))
                 found.append(names[best])

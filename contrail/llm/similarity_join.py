@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import slices
 from contrail.llm.components import connected_components
 from contrail.llm.shingles import mix, shingle_set
 
@@ -33,7 +34,7 @@ RADIUS = 1 - SHARED / OF
 SIGNATURES = 64
 HASHES_EACH = 4
 #: Shingles of documents that one task joins; larger neighbourhoods are joined in pairs of parts.
-PART_SHINGLES = 2_000_000
+PART_SHINGLES = 500_000
 PIVOTS = 8
 #: Regions of so many documents are compared directly.
 SMALL_REGION = 256
@@ -53,7 +54,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         counts, digests, signed = [], [], []
         for text in batch["text"].to_pylist():
             shingles = shingle_set(text)
@@ -155,7 +156,7 @@ def _join_groups(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingle_set(text).tobytes() for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["region"], pa.array(sets, pa.binary())],
                                          ["doc_id", "region", "shingles"])

@@ -6,7 +6,6 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +13,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models
 
+from contrail.llm.batches import slices
+
 #: Where the vocabulary's authors split text; merges never cross a split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+#: Words whose ids a task remembers.
+REMEMBERED = 250_000
 
 OFFSETS_SCHEMA = "doc_id bigint, ids binary, starts binary"
 
@@ -62,7 +63,7 @@ def build_tokenizer(ranks: list[tuple[bytes, int]]) -> Tokenizer:
 
 
 class _Encoder:
-    """Encodes texts in one Python worker, remembering the ids of words and pieces seen before.
+    """Encodes the texts of one task, remembering the ids of words and pieces seen before.
 
     The split pattern always begins a new piece at a blank that follows a
     non-blank, so a text can be cut there first and each word looked up with the
@@ -102,11 +103,6 @@ class _Encoder:
         return self.whole(first) + b"".join([known[word] for word in words])
 
 
-@cache
-def _worker_encoder(ranks: tuple[tuple[bytes, int], ...]) -> _Encoder:
-    return _Encoder(list(ranks))
-
-
 class _Decoder:
     """The bytes of every id, end to end, with where each begins and how long it is."""
 
@@ -145,12 +141,12 @@ def encode(docs: DataFrame, ranks: list[tuple[bytes, int]], offsets: bool = Fals
     are added, and their names in a text are ordinary text.  Null and empty texts
     have no ids; repeated rows each get a row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(shared.value)
-        decoder = _Decoder(list(shared.value)) if offsets else None
-        for batch in batches:
+        encoder = _Encoder(shared.value)  # freed with the task
+        decoder = _Decoder(shared.value) if offsets else None
+        for batch in slices(batches):
             ids = [encoder.ids(text or "") for text in batch["text"].to_pylist()]
             columns = {"doc_id": batch["doc_id"].cast(pa.int64()), "ids": pa.array(ids, pa.binary())}
             if decoder:
@@ -168,11 +164,11 @@ def decode(encoded: DataFrame, ranks: list[tuple[bytes, int]]) -> DataFrame:
     Characters whose bytes are split between tokens come out whole, because
     tokens are joined as bytes.  No ids (null or empty) give no bytes.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(tuple(ranks))
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _Decoder(list(shared.value))
-        for batch in batches:
+        decoder = _Decoder(shared.value)
+        for batch in slices(batches):
             decoded = [decoder.bytes(np.frombuffer(i or b"", "<u4")).tobytes() for i in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"]
