@@ -1,4 +1,4 @@
-"""Storage jobs: sliced source reads, query reads, CSV round trips, dictionaries and encodings."""
+"""Storage jobs: source reads, query reads, CSV round trips, dictionaries and encodings."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from contrail.sources.tables import read_table, table_path
 DEFAULT_SURVEY_QUERY = "SELECT * FROM survey_responses"
 
 
-def scan_survey_table(spark: SparkSession, data_dir: str, num_slices: int = 8, column: str = presets.ID) -> DataFrame:
-    """The whole raw survey read as parallel slices of ID ranges."""
-    return relational.read_in_slices(lambda: read_survey(spark, data_dir), column, num_slices)
+def scan_survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole raw survey; Spark reads its files in parallel splits, each once."""
+    return read_survey(spark, data_dir)
 
 
 def scan_survey_query(spark: SparkSession, data_dir: str, query: str = DEFAULT_SURVEY_QUERY) -> DataFrame:

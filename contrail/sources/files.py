@@ -6,9 +6,29 @@ rewrites identical files instead of adding to them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_newest(spark: SparkSession, folder: str, schema: str, by: str) -> Row | None:
+    """The row with the highest ``by`` of the JSON pointers in ``folder``, each in a folder of its own.
+
+    Pointers are added and never replaced, so a job that dies while it writes one
+    leaves those before it in force.  None if there is no pointer yet.
+    """
+    try:
+        return spark.read.schema(schema).json(f"{folder}/*").orderBy(F.desc(by)).first()
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -43,15 +63,38 @@ def load_part(spark: SparkSession, path: str, name: str, part_column: str = "spl
     return read_parts(spark, path).where(F.col(part_column) == F.lit(name)).drop(part_column)
 
 
+#: Characters that CSV files can't hold in a line, and how they are written.
+EMPTY_MARK = "\u0001"
+ESCAPES = [("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), (EMPTY_MARK, "\\1")]
+
+
+def _text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _unescaped(piece: Column) -> Column:
+    for plain, written in ESCAPES[1:]:
+        piece = F.replace(piece, F.lit(written), F.lit(plain))
+    return piece
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header line.
+    """Write CSV with a header line and one line per row.
 
-    Surrounding spaces are kept, and empty strings are quoted so that they
-    read back as empty strings while an unquoted empty field reads back as
-    null.
+    Line breaks in text are written as ``\\n`` and ``\\r`` and a backslash as two, so
+    that large files can be read in splits.  Surrounding spaces are kept, and
+    empty strings are quoted so that they read back as empty strings while an
+    unquoted empty field reads back as null.
     """
-    (df.write.mode("overwrite")
+    escaped = {}
+    for name in _text_columns(df.schema):
+        value = F.col(f"`{name}`")
+        for plain, written in ESCAPES:
+            value = F.replace(value, F.lit(plain), F.lit(written))
+        escaped[name] = value
+    (df.withColumns(escaped).write.mode("overwrite")
        .option("header", True)
+       .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .option("emptyValue", '""')
@@ -59,26 +102,28 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
-EMPTY_MARK = "\u0001"
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` with an explicit schema (no inference).
 
-    A quoted empty field is an empty string and an unquoted one is null:
-    quoted empties are read as a control-character mark first (Spark would
-    otherwise read both as null) and turned back into empty strings.
+    Quoted empties are read as a control character first, which no written
+    text contains (Spark would otherwise read both kinds of empty field as null).
     """
     df = (spark.read.schema(schema)
           .option("header", True)
+          .option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)
           .option("emptyValue", EMPTY_MARK)
           .option("mode", "FAILFAST")
           .csv(path))
-    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({c: F.when(F.col(f"`{c}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`"))
-                           for c in text})
+    plain = {}
+    for name in _text_columns(schema):
+        raw = F.col(f"`{name}`")
+        # Backslashes come in pairs, but for those that begin an escape.
+        pieces = F.split(raw, r"\\\\")
+        pieces = F.transform(pieces, _unescaped)
+        plain[name] = F.when(raw == EMPTY_MARK, F.lit("")).otherwise(F.array_join(pieces, "\\"))
+    return df.withColumns(plain)
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:

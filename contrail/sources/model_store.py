@@ -2,12 +2,12 @@
 
 Layout of a model folder::
 
-    <path>/manifest/            one JSON row: name, type, problem type, label,
+    <path>/manifests/<id>/      one JSON row: name, type, problem type, label,
                                 metric, features, weights, current version
     <path>/versions/<id>/members/<i>/   Spark PipelineModels
     <path>/versions/<id>/dictionary/    (column, value, code) Parquet
 
-Every save writes a new version folder and then points the manifest at it,
+Every save writes a new version folder and then a new manifest that names it,
 so replacing a model never deletes the files a reader may still be using,
 and a failed save leaves the previous model in place.  Saving over an
 existing model without ``replace`` fails.
@@ -21,9 +21,9 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from contrail.operators.models import Bundle, FeatureSpec
+from contrail.sources.files import read_newest
 
 MANIFEST_SCHEMA = ("name string, model_type string, problem_type string, label string, eval_metric string, "
                    "features array<string>, categorical array<string>, numeric array<string>, "
@@ -36,10 +36,8 @@ class ModelExistsError(FileExistsError):
 
 
 def read_manifest(spark: SparkSession, path: str):
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest").first()
-    except AnalysisException:
-        return None
+    """The newest manifest of a model folder, or None if nothing is saved there."""
+    return read_newest(spark, f"{path}/manifests", MANIFEST_SCHEMA, "saved_at")
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str, replace: bool = False,
@@ -57,7 +55,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str, replace: bool =
                  bundle.spec.features, bundle.spec.categorical, bundle.spec.numeric,
                  [float(w) for w in bundle.weights], list(bundle.parts), version,
                  dt.datetime.now(dt.timezone.utc), fingerprint, json.dumps(info or {}, sort_keys=True))]
-    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
+    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.json(f"{path}/manifests/{uuid.uuid4().hex}")
     return version
 
 

@@ -1,10 +1,7 @@
-"""Reading a relational source in parallel slices, and reading query results.
+"""Reading a relational source in parallel, and reading query results.
 
-A table is read as ``num_slices`` scans, each restricted to one range of an
-integer column (nulls go to the first slice), which is how a database
-table is read in parallel.  For a JDBC source this is Spark's partitioned
-JDBC read; for a file source each slice is a scan with the range filter
-pushed into the reader, so row groups outside the range are skipped.
+Files are read in parallel as they are; a database table is read as one query
+per range of an integer column.
 """
 
 from __future__ import annotations
@@ -12,54 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from contrail.functions import qcol
-
-
-def slice_bounds(lower: int, upper: int, num_slices: int) -> list[tuple[int | None, int | None]]:
-    """Half-open [lo, hi) ranges covering all integers; the first and last are open-ended."""
-    num_slices = max(1, int(num_slices))
-    if upper <= lower or num_slices == 1:
-        return [(None, None)]
-    step = max(1, -(-(upper - lower) // num_slices))
-    cuts = list(range(lower + step, upper + 1, step))[: num_slices - 1]
-    bounds = []
-    prev = None
-    for c in cuts:
-        bounds.append((prev, c))
-        prev = c
-    bounds.append((prev, None))
-    return bounds
-
-
-def read_in_slices(load: Callable[[], DataFrame], column: str, num_slices: int) -> DataFrame:
-    """Read a table as range slices of an integer ``column`` and union them.
-
-    ``load`` returns the (lazily read) source table; the column's minimum
-    and maximum come from one aggregate, which file formats answer from
-    footers.  Every row lands in exactly one slice, so the number of slices
-    does not change the result.
-    """
-    source = load()
-    stats = source.agg(F.min(qcol(column)).alias("lo"), F.max(qcol(column)).alias("hi")).first()
-    if stats["lo"] is None:
-        return source
-    parts = []
-    for i, (lo, hi) in enumerate(slice_bounds(int(stats["lo"]), int(stats["hi"]), num_slices)):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (qcol(column) >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (qcol(column) < F.lit(hi))
-        if i == 0:
-            cond = cond | qcol(column).isNull()
-        parts.append(load().where(cond))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+from contrail.sources.files import is_missing
 
 
 def read_jdbc_in_slices(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
@@ -71,10 +23,15 @@ def read_jdbc_in_slices(spark: SparkSession, url: str, table: str, column: str,
 
 def read_query(spark: SparkSession, query: str, sources: dict[str, Callable[[], DataFrame]],
                empty_schema: str) -> DataFrame:
-    """Rows of ``query`` over named sources; if a source is missing, an empty table of ``empty_schema``."""
+    """Rows of ``query`` over named sources; if a source is missing, an empty table of ``empty_schema``.
+
+    A faulty query over sources that exist fails.
+    """
     try:
         for name, load in sources.items():
             load().createOrReplaceTempView(name)
-        return spark.sql(query)
-    except AnalysisException:
-        return spark.createDataFrame([], empty_schema)
+    except AnalysisException as error:
+        if is_missing(error):
+            return spark.createDataFrame([], empty_schema)
+        raise
+    return spark.sql(query)

@@ -1,33 +1,40 @@
-from collections import Counter
+import shutil
 
 import pytest
+from pyspark.sql.utils import AnalysisException
 
 from contrail.sources import files, relational, run_table
 
 
-def test_slices_cover_every_integer_once():
-    for lo, hi, n in [(0, 100, 7), (5, 6, 3), (-50, 50, 1), (1, 1000000, 13)]:
-        bounds = relational.slice_bounds(lo, hi, n)
-        assert bounds[0][0] is None and bounds[-1][1] is None
-        for (a, b), (c, d) in zip(bounds, bounds[1:]):
-            assert b == c
-
-
-def test_number_of_slices_does_not_change_the_rows(spark):
-    rows = [(i % 37 if i % 11 else None, f"r{i}") for i in range(500)] + [(3, "dup")] * 5
-    df = spark.createDataFrame(rows, "k long, v string")
-    expected = Counter(tuple(r) for r in rows)
-    for n in (1, 4, 9):
-        got = Counter(tuple(r) for r in relational.read_in_slices(lambda: df, "k", n).collect())
-        assert got == expected
-
-
 def test_missing_query_source_gives_empty_table(spark, tmp_path):
     missing = str(tmp_path / "absent.parquet")
     out = relational.read_query(spark, "SELECT * FROM t", {"t": lambda: spark.read.parquet(missing)}, "a long, b string")
     assert out.count() == 0 and out.columns == ["a", "b"]
 
 
+def test_faulty_query_over_an_existing_source_fails(spark):
+    with pytest.raises(AnalysisException):
+        relational.read_query(spark, "SELECT nothing FROM t", {"t": lambda: spark.range(3)}, "id long").count()
+
+
+def test_csv_roundtrip_keeps_any_text(spark, tmp_path):
+    # Awkward texts made up for the test.
+    texts = ["two\nlines", "a\r\nb", "\u0001", "\\n", "\\\\n\n", 'say "hi", \\', "", None, " ", "\\", '"']
+    df = spark.createDataFrame(list(enumerate(texts)), "n long, s string")
+    back = files.csv_roundtrip(df, str(tmp_path / "csv"))
+    assert {r.n: r.s for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_newest_pointer_counts_and_its_loss_is_survived(spark, tmp_path):
+    folder = str(tmp_path / "pointers")
+    assert files.read_newest(spark, folder, "v int", "v") is None
+    for v in (1, 2):
+        spark.createDataFrame([(v,)], "v int").write.json(f"{folder}/{v}")
+    assert files.read_newest(spark, folder, "v int", "v").v == 2
+    shutil.rmtree(f"{folder}/2")
+    assert files.read_newest(spark, folder, "v int", "v").v == 1
+
+
 def test_csv_roundtrip_keeps_spaces_nulls_and_doubles(spark, tmp_path):
     # Values made up for the test: padded text, empty text, nulls and awkward doubles.
     rows = [(" a ", 1, 0.1 + 0.2), ("", None, float("nan")), (None, 3, 1e-300), ("x,y", 4, -0.0)]
