@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -288,3 +288,70 @@ SELECT presets, time_limit, count(*) AS runs, count(f1) AS runs_with_f1, max(f1)
        arg_min(run_id, (-f1, run_id)) FILTER (WHERE f1 IS NOT NULL) AS best_run_id
 FROM p GROUP BY presets, time_limit
 """
+
+
+def compare_models_on_same_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored search model against the latest baseline forest, on the rows that both scored."""
+    catalog = read_catalog(spark, data_dir)
+    scores = scored_rows(spark, data_dir).where(~F.isnan("p_satisfied"))
+    scored = catalog.join(read_table(spark, data_dir, "model_scores").select("model_version_id").distinct(),
+                          "model_version_id", "left_semi")
+    newest = scored.where(F.col("search_run") == "baseline-forest").orderBy(
+        F.desc("saved_at"), F.desc("model_version_id")).first()
+    baseline_id = newest["model_version_id"] if newest else None
+    right = (F.col("p_satisfied") > 0.5).cast("int") == F.col("label")
+    base = scores.where(F.col("model_version_id") == F.lit(baseline_id)).select("ID", right.alias("base_right"))
+    models = scored.where(F.col("model_version_id") != F.lit(baseline_id)).select(
+        "model_version_id", F.col("model_name").alias("model"))
+    shared = scores.withColumn("model_right", right).join(base, "ID")
+
+    def count(condition: Column) -> Column:
+        return F.coalesce(F.count_if(condition), F.lit(0))
+
+    def f1(is_right: Column) -> Column:
+        # Among rows of class 1, the right ones are true positives; all errors are false ones of either kind.
+        hits = 2 * F.count_if(is_right & (F.col("label") == 1))
+        errors = F.count_if(~is_right)
+        return F.when(hits + errors > 0, hits / (hits + errors)).otherwise(F.lit(0.0))
+
+    model_right, base_right = F.col("model_right"), F.col("base_right")
+    counts = shared.groupBy("model_version_id").agg(
+        F.count("*").alias("rows"),
+        count(model_right & base_right).alias("both_right"),
+        count(model_right & ~base_right).alias("only_model_right"),
+        count(~model_right & base_right).alias("only_baseline_right"),
+        count(~model_right & ~base_right).alias("both_wrong"),
+        f1(model_right).alias("model_f1"), f1(base_right).alias("baseline_f1"))
+    return models.join(counts, "model_version_id", "left").na.fill(0).select("model_version_id", "model", *counts.columns[1:])
+
+
+def decision_thresholds(spark: SparkSession, data_dir: str, buckets: int = 4096) -> DataFrame:
+    """For every scored model, the probability threshold with the highest F1, and F1 at one half.
+
+    Probabilities are counted per value, then summed from the top: over
+    whole buckets first, then inside each bucket, so no task sorts all of a model's values.
+    """
+    values = (scored_rows(spark, data_dir).where(~F.isnan("p_satisfied"))
+              .groupBy("model_version_id", "p_satisfied")
+              .agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
+              .withColumn("bucket", F.floor(F.col("p_satisfied") * buckets)))
+    above = Window.partitionBy("model_version_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    model = Window.partitionBy("model_version_id")
+    offsets = (values.groupBy("model_version_id", "bucket").agg(F.sum("n").alias("bn"), F.sum("ones").alias("bo"))
+               .select("model_version_id", "bucket", F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("n_above"),
+                       F.coalesce(F.sum("bo").over(above), F.lit(0)).alias("ones_above"),
+                       F.sum("bn").over(model).alias("rows"), F.sum("bo").over(model).alias("all_ones")))
+    inside = (Window.partitionBy("model_version_id", "bucket").orderBy(F.desc("p_satisfied"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    predicted = F.col("n_above") + F.sum("n").over(inside)
+    hits = F.col("ones_above") + F.sum("ones").over(inside)
+    placed = values.join(offsets, ["model_version_id", "bucket"]).select(
+        "model_version_id", "p_satisfied", "rows",
+        F.coalesce(F.try_divide(2 * hits, predicted + F.col("all_ones")), F.lit(0.0)).alias("f1"))
+    half = F.max(F.when(F.col("p_satisfied") > 0.5, F.struct(-F.col("p_satisfied"), F.col("f1").alias("f1"))))["f1"]
+    return placed.groupBy("model_version_id").agg(
+        F.first("rows").alias("rows"),
+        F.max(F.struct("f1", -F.col("p_satisfied"), "p_satisfied")).alias("best"),
+        F.coalesce(half, F.lit(0.0)).alias("f1_at_half"),
+    ).select("model_version_id", "rows", F.col("best.p_satisfied").alias("threshold"),
+             F.col("best.f1").alias("best_f1"), "f1_at_half")

@@ -7,6 +7,7 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail import presets
 from contrail.operators import fidelity, profile, synth
@@ -242,3 +243,16 @@ pt AS ({COLUMN_PAIR_TRENDS_SQL})
 SELECT ((SELECT avg(validity) FROM d) + 1.0) / 2 AS diagnostic_score,
        ((SELECT avg(score) FROM sh) + (SELECT avg(score) FROM pt)) / 2 AS quality_score
 """
+
+
+def synthetic_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic passengers that equal a survey respondent in every column, with how many rows of each."""
+    def counted(table: DataFrame, name: str) -> DataFrame:
+        logs = {c: F.round(F.col(c), 4) for c in (presets.ARRIVAL_DELAY_LOG, presets.DEPARTURE_DELAY_LOG)}
+        rows = table.withColumns(logs | {presets.LABEL: F.col(presets.LABEL).cast("int")})
+        return rows.groupBy(*presets.CLEANED_COLUMNS).agg(F.count("*").alias(name))
+
+    synthetic = counted(read_table(spark, data_dir, SYNTHETIC), "synthetic_rows").alias("s")
+    real = counted(cleaned_survey(spark, data_dir), "real_rows").alias("r")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in presets.CLEANED_COLUMNS]
+    return synthetic.join(real, same).select("s.*", "real_rows")
