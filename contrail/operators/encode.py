@@ -38,10 +38,7 @@ def category_dictionary(fit: DataFrame, columns: list[str] | None = None) -> Dat
 
 
 def dictionary_entries(dictionary: DataFrame) -> dict[str, dict[str, int]]:
-    """The dictionary as {column: {value: code}} (small by construction: checked size)."""
-    n = dictionary.count()
-    if n > LITERAL_LIMIT:
-        raise ValueError(f"dictionary has {n} entries, more than {LITERAL_LIMIT}; encode with a join")
+    """The dictionary as {column: {value: code}}, as a model holds it in memory."""
     out: dict[str, dict[str, int]] = {}
     for r in dictionary.collect():
         out.setdefault(r["column"], {})[r["value"]] = int(r["code"])

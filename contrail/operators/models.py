@@ -6,7 +6,7 @@ members' probabilities and its class is 1 when that exceeds 0.5.  A single
 model has one member, a k-fold bag has k equally weighted members, and a
 blend has the members of several models with selection weights.
 
-Every member pipeline starts with a generated ``SQLTransformer`` that codes
+Every member pipeline starts with stages that code
 each categorical column with the training dictionary (unseen values -1,
 null spelled 'None') and fills missing numeric features with training
 medians, so scoring needs nothing but the saved pipeline and works the same
@@ -20,9 +20,9 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,29 +48,32 @@ class FeatureSpec:
             c for c in self.categorical + self.numeric if c not in presets.FEATURES]
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def coding_statement(spec: FeatureSpec, codes: dict[str, dict[str, int]], fills: dict[str, float]) -> str:
-    """SELECT statement of the coding stage (see module docstring)."""
-    parts = []
-    for c in spec.categorical:
-        text = f"coalesce(CAST({_ident(c)} AS STRING), {_sql_text(NULL_TEXT)})"
-        cases = " ".join(f"WHEN {_sql_text(v)} THEN {k}" for v, k in sorted(codes.get(c, {}).items(), key=lambda kv: kv[1]))
-        expr = f"CASE {text} {cases} ELSE -1 END" if cases else "-1"
-        parts.append(f"CAST({expr} AS DOUBLE) AS {_ident('_f_' + c)}")
+def coding_stages(spec: FeatureSpec, codes: dict[str, dict[str, int]], fills: dict[str, float]) -> list[Transformer]:
+    """Stages that make the numeric column ``_f_<name>`` of every feature (see module docstring).
+
+    Categories are looked up in a hash table, so a dictionary may have any number of them.
+    """
+    texts = [f"coalesce(CAST({_ident(c)} AS STRING), '{NULL_TEXT}') AS {_ident('_t_' + c)}" for c in spec.categorical]
     for c in spec.numeric:
         x = f"CAST({_ident(c)} AS DOUBLE)"
         clean = f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
         fill = fills.get(c)
         expr = clean if fill is None else f"coalesce({clean}, CAST({float(fill)!r} AS DOUBLE))"
-        parts.append(f"{expr} AS {_ident('_f_' + c)}")
-    return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
+        texts.append(f"{expr} AS {_ident('_f_' + c)}")
+    stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {', '.join(texts)} FROM __THIS__")]
+    if spec.categorical:
+        # Values are listed by code; an unseen one gets the number after the last, which becomes -1.
+        values = [sorted(codes.get(c, {}), key=codes.get(c, {}).get) for c in spec.categorical]
+        stages.append(StringIndexerModel.from_arrays_of_labels(
+            values, [f"_t_{c}" for c in spec.categorical], [f"_i_{c}" for c in spec.categorical], handleInvalid="keep"))
+        known = [f"CASE WHEN {_ident('_i_' + c)} < {len(v)} THEN {_ident('_i_' + c)} ELSE CAST(-1 AS DOUBLE) END"
+                 f" AS {_ident('_f_' + c)}" for c, v in zip(spec.categorical, values)]
+        stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(known)} FROM __THIS__"))
+    return stages
 
 
 def forest(trees: int = presets.FOREST_TREES, depth: int = presets.FOREST_MAX_DEPTH,
@@ -144,10 +147,9 @@ def training_fills(train: DataFrame, spec: FeatureSpec) -> dict[str, float]:
 
 
 def _pipeline(spec: FeatureSpec, codes, fills, estimator) -> Pipeline:
-    coder = SQLTransformer(statement=coding_statement(spec, codes, fills))
     assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in spec.categorical + spec.numeric],
                                 outputCol=FEATURES_COL, handleInvalid="keep")
-    return Pipeline(stages=[coder, assembler, estimator])
+    return Pipeline(stages=[*coding_stages(spec, codes, fills), assembler, estimator])
 
 
 def with_label(df: DataFrame, spec: FeatureSpec) -> DataFrame:
