@@ -27,17 +27,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions import missing_to_null, qcol
 from contrail.operators.prepare import drop_incomplete
 from contrail.operators.profile import _distinct_long
+from contrail.operators.quantiles import PART_ROWS, running_total, sorted_parts
 
 KIND_ORDER = ["boolean", "id", "categorical", "numerical"]
 PAIR_BINS = 10
-RANK_BUCKETS = 256
 VALUE_DECIMALS = 9
 
 
@@ -115,31 +115,20 @@ def total_variation(a: DataFrame, b: DataFrame, columns: list[str]) -> DataFrame
                  .alias("tvd")))
 
 
-def ks_statistic(a: DataFrame, b: DataFrame, columns: list[str], buckets: int = RANK_BUCKETS) -> DataFrame:
+def ks_statistic(a: DataFrame, b: DataFrame, columns: list[str], part_rows: int = PART_ROWS) -> DataFrame:
     """(column, ks): largest gap between the two empirical distribution functions.
 
-    Running sums over sorted distinct values are computed per value-range
-    bucket with bucket offsets from a small table, so no column is sorted
-    in a single task.
+    Running sums over distinct values are computed within sorted parts, whose
+    number follows the data, so no column is sorted in a single task.
     """
-    # The per-value counts feed four steps; checkpointing them computes both inputs once.
-    counts = _tagged_counts(a, b, columns, as_text=False).checkpoint(eager=True)
-    grid = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy("column").agg(F.percentile_approx("value", grid, 10 * buckets).alias("bounds"),
-                                          F.sum("na").alias("ta"), F.sum("nb").alias("tb"))
-    bucketed = (counts.join(F.broadcast(bounds), "column")
-                .withColumn("bucket", F.size(F.filter("bounds", lambda x: x < F.col("value")))).drop("bounds"))
-    per_bucket = bucketed.groupBy("column", "bucket").agg(F.sum("na").alias("ba"), F.sum("nb").alias("bb"))
-    earlier = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("column", "bucket",
-                                F.coalesce(F.sum("ba").over(earlier), F.lit(0)).alias("oa"),
-                                F.coalesce(F.sum("bb").over(earlier), F.lit(0)).alias("ob"))
-    inside = Window.partitionBy("column", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    running = (bucketed.join(F.broadcast(offsets), ["column", "bucket"])
-               .withColumn("ca", F.col("oa") + F.sum("na").over(inside))
-               .withColumn("cb", F.col("ob") + F.sum("nb").over(inside)))
+    placed, totals = sorted_parts(_tagged_counts(a, b, columns, as_text=False), ["na", "nb"], part_rows)
+    sizes = totals.groupBy("column").agg(F.sum("na").alias("ta"), F.sum("nb").alias("tb"))
+    running = (placed.join(totals.select("column", "part", "na_before", "nb_before"), ["column", "part"])
+               .withColumn("ca", F.col("na_before") + running_total("na"))
+               .withColumn("cb", F.col("nb_before") + running_total("nb")))
+    # One row per column, broadcast back.
     gap = F.abs(F.try_divide(F.col("ca"), F.col("ta")) - F.try_divide(F.col("cb"), F.col("tb")))
-    return running.groupBy("column").agg(F.max(gap).alias("ks"))
+    return running.join(F.broadcast(sizes), "column").groupBy("column").agg(F.max(gap).alias("ks"))
 
 
 def shape_scores(a: DataFrame, b: DataFrame, kinds: dict[str, str]) -> DataFrame:
@@ -203,9 +192,10 @@ def synthetic_diagnostic(fi: FidelityInput) -> DataFrame:
         row = synth.agg(*inside).first()
         results.update({c: row[f"v{i}"] for i, c in enumerate(numerical)})
     if synth_rows and categorical:
-        known = _long_values(real, categorical, as_text=True).distinct().withColumn("known", F.lit(True))
-        seen = (_long_values(synth, categorical, as_text=True).join(known, ["column", "value"], "left")
-                .groupBy("column").agg(F.avg(F.col("known").isNotNull().cast("double")).alias("validity")))
+        # Counted per value first, so a value that half of all rows share is one row.
+        known = F.sum(F.when(F.col("na") > 0, F.col("nb")).otherwise(0))
+        seen = (_tagged_counts(real, synth, categorical, as_text=True)
+                .groupBy("column").agg(F.try_divide(known, F.sum("nb")).alias("validity")))
         results.update({r["column"]: r["validity"] for r in seen.collect()})
     if synth_rows and ids:
         row = synth.agg(*[F.count_distinct(qcol(c)).alias(f"d{i}") for i, c in enumerate(ids)]).first()

@@ -241,18 +241,19 @@ def preview(df: DataFrame, n: int = 100, order_by: str = "ID") -> DataFrame:
 def sample_exact(df: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
     """A seeded sample of exactly min(rows, n) rows without replacement.
 
-    Every stored row, repeats included, has the same chance.  Identical rows
-    are first collapsed with their copy counts (map-side, so a row repeated
-    a billion times costs one entry).  A distinct row with c copies then
-    draws the smallest min(c, n) of c uniform keys as order statistics,
-    from seeded hashes of its content; the n smallest keys overall win.
-    Keys depend only on content and seed, so any partitioning gives the same
-    sample, and each task keeps at most n candidates.
+    Every stored row, repeats included, has the same chance.  Only a 128-bit
+    hash of each row is shuffled, to count its copies (map-side, so a row
+    repeated a billion times costs one entry).  A distinct row with c copies
+    draws the smallest min(c, n) of c uniform keys as order statistics; the n
+    smallest keys overall win, and a second pass fetches their rows.  Keys
+    depend only on content and seed, so any partitioning gives the same sample.
     """
-    cols = df.columns
-    copies = df.groupBy(*[qcol(c) for c in cols]).agg(F.count(F.lit(1)).alias("_c"))
-    base = seeded_hash(*[qcol(c) for c in cols], seed=seed)
-    with_hash = copies.withColumn("_h", base)
+    cols = [qcol(c) for c in df.columns]
+    # Hashes skip nulls, so the places of nulls are hashed as well.
+    content = [*cols, *[c.isNull() for c in cols]]
+    hashes = {"_h": seeded_hash(*content, seed=seed), "_g": seeded_hash(*content, seed=seed, stream=1)}
+    hashed = df.select(F.struct(*cols).alias("_row"), *[h.alias(name) for name, h in hashes.items()])
+    copies = hashed.groupBy("_h", "_g").agg(F.count(F.lit(1)).alias("_c"))
 
     def step(acc, i):
         u = (F.shiftrightunsigned(F.xxhash64(F.col("_h"), i), 11).cast("double") + 0.5) / float(2 ** 53)
@@ -263,8 +264,12 @@ def sample_exact(df: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
 
     k = F.least(F.col("_c"), F.lit(n))
     keys = F.aggregate(F.sequence(F.lit(0).cast("long"), k - 1), F.array().cast("array<double>"), step)
-    exploded = with_hash.select(*[qcol(c) for c in cols], F.explode(keys).alias("_k"))
-    return exploded.orderBy("_k", *[qcol(c) for c in cols]).limit(n).select(*[qcol(c) for c in cols])
+    winners = (copies.select("_h", "_g", F.explode(keys).alias("_k")).orderBy("_k", "_h", "_g").limit(n)
+               .groupBy("_h", "_g").agg(F.count(F.lit(1)).cast("int").alias("_taken")))
+    # At most n winners.
+    found = (hashed.join(F.broadcast(winners), ["_h", "_g"])
+             .groupBy("_h", "_g").agg(F.first("_row").alias("_row"), F.first("_taken").alias("_taken")))
+    return found.select("_row", F.explode(F.sequence(F.lit(1), "_taken"))).select("_row.*")
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.05) -> DataFrame:

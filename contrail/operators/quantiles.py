@@ -8,14 +8,11 @@ Plan:
 1. One pass turns the columns into (column, value, copies): a long table of
    distinct values with their counts, aggregated map-side, so repeated
    values cost nothing and memory follows distinct values, not rows.
-2. Columns with at most ``map_limit`` distinct values are answered by
-   Spark's ``percentile`` with the counts as frequencies (one small map per
-   column).
-3. Larger columns are ranked without a global sort in one task: distinct
-   values are cut into ``buckets`` ranges by approximate boundaries; bucket
-   totals (a columns x buckets table) give each bucket's starting rank; a
-   window inside each bucket gives each value's rank range, and only the
-   buckets holding a wanted rank are ranked at all.
+2. Distinct values are range-partitioned into parts of about ``part_rows``
+   values, so the number of parts follows the data and no task sorts a
+   whole column.
+3. The totals of the parts give each part's starting rank; only the parts
+   that hold a wanted rank are ranked at all.
 """
 
 from __future__ import annotations
@@ -23,13 +20,13 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import missing_to_null, qcol
 
-MAP_LIMIT = 200_000
-BUCKETS = 512
+# Distinct values that one task sorts.
+PART_ROWS = 1_000_000
 
 
 def value_counts_long(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -43,85 +40,70 @@ def value_counts_long(df: DataFrame, columns: list[str]) -> DataFrame:
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("copies")))
 
 
-def quantiles_from_counts(counts: DataFrame, probs: list[float], map_limit: int = MAP_LIMIT,
-                          buckets: int = BUCKETS) -> DataFrame:
-    """(column, p, value) from a (column, value, copies) table; see module docstring."""
-    spark = counts.sparkSession
-    sizes = counts.groupBy("column").agg(F.count(F.lit(1)).alias("distinct"), F.sum("copies").alias("n"))
-    size_rows = sizes.collect()
-    small = [r["column"] for r in size_rows if r["distinct"] <= map_limit]
-    large = [r["column"] for r in size_rows if r["distinct"] > map_limit]
-    parts = []
-    if small:
-        arr = F.percentile(F.col("value"), [float(p) for p in probs], F.col("copies"))
-        by_map = (counts.where(F.col("column").isin(small)).groupBy("column").agg(arr.alias("q"))
-                  .select("column", F.posexplode("q").alias("i", "value")))
-        probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "i int, p double")
-        parts.append(by_map.join(F.broadcast(probs_df), "i").select("column", "p", "value"))
-    if large:
-        parts.append(_ranked_quantiles(counts.where(F.col("column").isin(large)),
-                                       {r["column"]: int(r["n"]) for r in size_rows if r["column"] in large},
-                                       probs, buckets))
-    if not parts:
-        return spark.createDataFrame([], "column string, p double, value double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _ranked_quantiles(counts: DataFrame, totals: dict[str, int], probs: list[float], buckets: int) -> DataFrame:
-    spark = counts.sparkSession
-    grid = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy("column").agg(F.percentile_approx("value", grid, 10 * buckets).alias("bounds"))
-    bucketed = (counts.join(F.broadcast(bounds), "column")
-                .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("value"))))
-                .drop("bounds"))
-    bucket_totals = bucketed.groupBy("column", "bucket").agg(F.sum("copies").alias("in_bucket"))
-    before = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.withColumn("start", F.coalesce(F.sum("in_bucket").over(before), F.lit(0)))
+def sorted_parts(counts: DataFrame, amounts: list[str], part_rows: int = PART_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Cut a (column, value, amounts...) table of distinct values into sorted parts.
+
+    Returns the table with its ``part`` and a table (column, part, amounts...,
+    <amount>_before...) of every part's totals and the totals of all smaller
+    values of the column.
+    """
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = max(1, math.ceil(counts.count() / part_rows))
+        # Range bounds are drawn anew when a plan is computed again, so the part numbers are stored.
+        placed = (counts.repartitionByRange(parts, "column", "value")
+                  .withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
+    finally:
+        counts.unpersist()
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("column", "part").agg(*[F.sum(a).alias(a) for a in amounts])
+    before = {f"{a}_before": F.coalesce(F.sum(a).over(earlier), F.lit(0)) for a in amounts}
+    return placed, totals.withColumns(before)
+
 
+def running_total(amount: str) -> Column:
+    """Sum of ``amount`` up to a row of a sorted part, without the parts before."""
+    return F.sum(amount).over(Window.partitionBy("column", "part").orderBy("value")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+
+
+def quantiles_from_counts(counts: DataFrame, probs: list[float], part_rows: int = PART_ROWS) -> DataFrame:
+    """(column, p, value) from a (column, value, copies) table; see module docstring."""
+    placed, totals = sorted_parts(counts, ["copies"], part_rows)
+    sizes = totals.groupBy("column").agg(F.sum("copies").alias("n")).collect()
     # Wanted 0-based ranks: floor and ceil of p * (n - 1) per column and p.
     wanted = []
-    for column, n in totals.items():
+    for column, n in sizes:
         for p in probs:
             pos = float(p) * (n - 1)
-            wanted.append((column, float(p), int(math.floor(pos)), "lo", pos))
-            wanted.append((column, float(p), int(math.ceil(pos)), "hi", pos))
-    wanted_df = spark.createDataFrame(wanted, "column string, p double, rank long, side string, pos double")
-    located = (wanted_df.join(F.broadcast(offsets), "column")
-               .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("in_bucket")))
-               .select("column", "bucket", "p", "rank", "side", "pos"))
-    needed = located.select("column", "bucket").distinct()
-    inside = Window.partitionBy("column", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (bucketed.join(F.broadcast(needed), ["column", "bucket"])
-              .join(F.broadcast(offsets.select("column", "bucket", "start")), ["column", "bucket"])
-              .withColumn("end", F.col("start") + F.sum("copies").over(inside))
-              .withColumn("begin", F.col("end") - F.col("copies")))
-    hits = (ranked.join(F.broadcast(located), ["column", "bucket"])
-            .where((F.col("rank") >= F.col("begin")) & (F.col("rank") < F.col("end")))
-            .groupBy("column", "p", "pos")
-            .agg(F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("lo"),
-                 F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("hi")))
-    frac = F.col("pos") - F.floor("pos")
-    return hits.select("column", "p", (F.col("lo") + (F.col("hi") - F.col("lo")) * frac).alias("value"))
-
-
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], map_limit: int = MAP_LIMIT,
-                    buckets: int = BUCKETS) -> dict[tuple[str, float], float]:
+            wanted += [(column, float(p), pos, rank) for rank in sorted({math.floor(pos), math.ceil(pos)})]
+    wanted_df = counts.sparkSession.createDataFrame(wanted, "column string, p double, pos double, rank long")
+    # Columns x probabilities rows at most, so both tables made of them are small.
+    located = (totals.join(F.broadcast(wanted_df), "column")
+               .where((F.col("rank") >= F.col("copies_before"))
+                      & (F.col("rank") < F.col("copies_before") + F.col("copies")))
+               .select("column", "part", "copies_before", "p", "pos", "rank"))
+    needed = located.select("column", "part", "copies_before").distinct()
+    ranked = (placed.join(F.broadcast(needed), ["column", "part"])
+              .select("column", "part", "value", "copies",
+                      (F.col("copies_before") + running_total("copies")).alias("end")))
+    hits = (ranked.join(F.broadcast(located.drop("copies_before")), ["column", "part"])
+            .where((F.col("rank") >= F.col("end") - F.col("copies")) & (F.col("rank") < F.col("end")))
+            .groupBy("column", "p", "pos").agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
+    between = F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("pos") - F.floor("pos"))
+    return hits.select("column", "p", F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(between).alias("value"))
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], part_rows: int = PART_ROWS
+                    ) -> dict[tuple[str, float], float]:
     """{(column, p): value} exact interpolated quantiles (null/NaN ignored).
 
     The result is small (columns x probabilities) and is returned to the
-    caller; the distinct-value table it is computed from stays distributed
-    and is cached only while the answer is computed.
+    caller; the distinct-value table it is computed from stays distributed.
     """
     if not columns:
         return {}
-    counts = value_counts_long(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = quantiles_from_counts(counts, probs, map_limit, buckets).collect()
-    finally:
-        counts.unpersist()
+    rows = quantiles_from_counts(value_counts_long(df, columns), probs, part_rows).collect()
     return {(r["column"], float(r["p"])): r["value"] for r in rows}
 
 

@@ -38,14 +38,14 @@ def test_describe_matches_interpolated_quartiles(spark):
     assert (r["q25"], r["q50"], r["q75"]) == (1.75, 2.5, 4.75)
 
 
-@pytest.mark.parametrize("map_limit", [10**6, 5])
-def test_exact_quantiles_match_numpy_on_both_plans(spark, map_limit):
+@pytest.mark.parametrize("part_rows", [10**6, 40])
+def test_exact_quantiles_match_numpy_in_one_or_many_parts(spark, part_rows):
     random.seed(3)
     a = [float(random.randint(0, 40)) for _ in range(800)]
     b = [random.random() * 100 for _ in range(800)]
     df = spark.createDataFrame(list(zip(a, b)), "a double, b double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, map_limit=map_limit, buckets=8)
+    got = exact_quantiles(df, ["a", "b"], probs, part_rows=part_rows)
     for col, values in (("a", a), ("b", b)):
         for p in probs:
             assert abs(got[(col, p)] - float(np.quantile(values, p))) < 1e-9
