@@ -1,15 +1,19 @@
-"""Standard normal distribution function and its inverse as column expressions.
+"""Standard normal distribution function and its inverse.
 
-Spark SQL has no ``erf``; these are closed-form approximations evaluated
-JVM-side: the CDF by Abramowitz and Stegun 26.2.17 (absolute error below
-7.5e-8) and the inverse by Wichura's algorithm AS 241 (PPND16, relative
-error about 1e-16).
+Neither Spark SQL nor numpy has ``erf``; these are closed-form
+approximations: the CDF by Abramowitz and Stegun 26.2.17 (absolute error
+below 7.5e-8) and the inverse by Wichura's algorithm AS 241 (PPND16, relative
+error about 1e-16).  They work on numpy arrays.  ``normal_cdf`` and
+``normal_ppf`` apply them to columns as vectorized functions: as column
+expressions, their nested polynomials outgrow what Spark can compile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Abramowitz and Stegun 26.2.17 coefficients.
 _AS_P = 0.2316419
@@ -36,31 +40,30 @@ _F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.4875361290850
       2.04426310338993978564e-15]
 
 
-def _poly(coeffs: list[float], x: Column) -> Column:
-    """Horner evaluation of sum(coeffs[i] * x**i)."""
-    acc = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
-        acc = acc * x + F.lit(c)
-    return acc
-
-
-def normal_cdf(x: Column) -> Column:
+def cdf(x: np.ndarray) -> np.ndarray:
     """P(Z <= x) for a standard normal Z."""
-    ax = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(_AS_P) * ax)
-    density = F.exp(-ax * ax / 2.0) / F.lit((2.0 * 3.141592653589793) ** 0.5)
-    tail = density * _poly([0.0, *_AS_B], t)
-    return F.when(x >= 0, F.lit(1.0) - tail).otherwise(tail)
+    ax = np.abs(x)
+    t = 1.0 / (1.0 + _AS_P * ax)
+    tail = np.exp(-ax * ax / 2.0) / np.sqrt(2.0 * np.pi) * np.polyval([*reversed(_AS_B), 0.0], t)
+    return np.where(x >= 0, 1.0 - tail, tail)
 
 
-def normal_ppf(p: Column) -> Column:
+def ppf(p: np.ndarray) -> np.ndarray:
     """The standard normal quantile of p, for 0 < p < 1."""
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _poly(_A, r_central) / _poly(_B, r_central)
-    r = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
-    r_mid = r - F.lit(1.6)
-    r_far = r - F.lit(5.0)
-    tail = F.when(r <= 5.0, _poly(_C, r_mid) / _poly(_D, r_mid)).otherwise(_poly(_E, r_far) / _poly(_F, r_far))
-    tail = F.when(q < 0, -tail).otherwise(tail)
-    return F.when(F.abs(q) <= 0.425, central).otherwise(tail)
+    def ratio(above: list[float], below: list[float], x: np.ndarray) -> np.ndarray:
+        return np.polyval(above[::-1], x) / np.polyval(below[::-1], x)
+
+    q = p - 0.5
+    r = np.sqrt(-np.log(np.minimum(p, 1.0 - p)))
+    tail = np.where(r <= 5.0, ratio(_C, _D, r - 1.6), ratio(_E, _F, r - 5.0))
+    return np.where(np.abs(q) <= 0.425, q * ratio(_A, _B, 0.180625 - q * q), np.sign(q) * tail)
+
+
+@F.pandas_udf(DoubleType())
+def normal_cdf(x: pd.Series) -> pd.Series:
+    return pd.Series(cdf(x.to_numpy()))
+
+
+@F.pandas_udf(DoubleType())
+def normal_ppf(p: pd.Series) -> pd.Series:
+    return pd.Series(ppf(p.to_numpy()))

@@ -6,22 +6,23 @@ Fit:
 * a numerical column's marginal is its empirical quantile grid at levels
   0, 0.01, ..., 1 (exact, interpolated); a categorical column's marginal is
   its value shares in code-point order, each value owning an interval of
-  [0, 1] as wide as its share; every column also keeps its null rate;
+  [0, 1] as wide as its share; every column also keeps its null rate.
+  Intervals stay in a table, so a column may have any number of values;
 * each value is turned into a normal score: its level under the marginal
-  (tied values and categories take a seeded position inside their
-  interval), then the standard normal quantile of that level;
+  (tied values and categories take the middle of their interval), then the
+  standard normal quantile of that level;
 * the correlation matrix of the normal scores (pairwise complete rows) comes
   from one aggregate; undefined entries become 0, eigenvalues are clipped
   and the matrix is factored (Cholesky).  Only this columns-by-columns
-  matrix and the marginals reach the driver.
-
-Draw: ``spark.range(n)`` gives row numbers; independent standard normals are
-seeded hashes of (row, column, seed) through the normal quantile; the
-factor correlates them; the normal CDF maps them back to levels, and each
-marginal maps levels to values.  Integer columns are rounded, values stay
-within the observed range, null rates are reproduced and id columns get
-fresh unique values.  The draw is a projection without shuffles, and the
-same seed gives the same rows under any partitioning.
+  matrix and the quantile grids reach the driver.
+
+Draw: ``spark.range(n)`` gives row numbers; independent uniforms are seeded
+hashes of (row, column, seed); a vectorized function turns them into normals,
+correlates them with the factor and maps them back to levels and numerical
+values; levels of categorical columns look up their interval by join.  Integer
+columns are rounded, values stay within the observed range, null rates are
+reproduced and id columns get fresh unique values.  The same seed gives the
+same rows under any partitioning.
 """
 
 from __future__ import annotations
@@ -29,18 +30,20 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions import missing_to_null, normal_cdf, normal_ppf, qcol, seeded_uniform
+from contrail.functions import missing_to_null, qcol, seeded_uniform
+from contrail.functions.normal import cdf, ppf
 from contrail.operators.fidelity import detect_column_kinds
-from contrail.operators.quantiles import exact_quantiles
+from contrail.operators.quantiles import exact_quantiles, running_total, sorted_parts
 
 GRID = [i / 100 for i in range(101)]
-# Category lists become literals of the draw plan, so their size is checked before collecting.
-MAX_CATEGORIES = 100_000
 EPS = 1e-9
+# Categories of a column up to which its intervals are sent to every task; beyond, rows are shuffled to them.
+BROADCAST_CATEGORIES = 100_000
 
 
 @dataclass
@@ -49,162 +52,126 @@ class Marginal:
     kind: str
     dtype: T.DataType
     null_rate: float
-    grid: list[float] = field(default_factory=list)          # numerical: 101 quantiles
-    categories: list[str] = field(default_factory=list)      # categorical: values as text, code-point order
-    shares: list[float] = field(default_factory=list)
-    levels: list[float] = field(default_factory=list)        # cumulative shares
-    id_start: int = 0                                        # id: first fresh value
+    grid: list[float] = field(default_factory=list)   # numerical: 101 quantiles, empty without values
+    categories: int = 0                               # categorical: number of distinct values
+    id_start: int = 0                                 # id: first fresh value
+
+
+@dataclass
+class Marginals:
+    columns: dict[str, Marginal]       # in table order
+    intervals: DataFrame               # (column, position, category, share, start, level) of categorical columns
 
 
 @dataclass
 class Copula:
-    columns: list[str]                 # all columns, table order
-    marginals: dict[str, Marginal]
+    marginals: Marginals
     modelled: list[str]                # columns with a normal score (numerical, categorical)
     correlation: np.ndarray
     factor: np.ndarray
-    schema: T.StructType
-
-
-def _kind_for_copula(kind: str) -> str:
-    return "categorical" if kind == "boolean" else kind
 
 
-def fit_marginals(df: DataFrame, kinds: list[tuple[str, str]] | None = None) -> dict[str, Marginal]:
+def _category_intervals(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Each category's place in code-point order and its interval (start, level] of [0, 1]."""
+    pairs = [F.struct(F.lit(c).alias("column"), qcol(c).cast("string").alias("value")) for c in columns]
+    counted = (df.select(F.explode(F.array(*pairs) if pairs else F.expr("array()").cast(
+                   "array<struct<column: string, value: string>>")).alias("p")).select("p.*")
+               .where(F.col("value").isNotNull())
+               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("copies"), F.lit(1).alias("values")))
+    placed, totals = sorted_parts(counted, ["copies", "values"])
+    sizes = totals.withColumn("n", F.sum("copies").over(Window.partitionBy("column")))
+    upto = F.col("copies_before") + running_total("copies")
+    return (placed.join(sizes.select("column", "part", "copies_before", "values_before", "n"), ["column", "part"])
+            .select("column", (F.col("values_before") + running_total("values")).cast("int").alias("position"),
+                    F.col("value").alias("category"), (F.col("copies") / F.col("n")).alias("share"),
+                    ((upto - F.col("copies")) / F.col("n")).alias("start"), (upto / F.col("n")).alias("level"))
+            .checkpoint(eager=True))
+
+
+def fit_marginals(df: DataFrame, kinds: list[tuple[str, str]] | None = None) -> Marginals:
     """Marginals of every column (see module docstring); a few aggregates over the table."""
-    kinds = kinds or detect_column_kinds(df)
+    kinds = [(c, "categorical" if k == "boolean" else k) for c, k in kinds or detect_column_kinds(df)]
     schema = {f.name: f.dataType for f in df.schema.fields}
     rows = df.agg(F.count(F.lit(1)).alias("_n"),
                   *[F.count(missing_to_null(c, schema[c])).alias(f"n{i}") for i, (c, _) in enumerate(kinds)],
                   *[F.max(qcol(c)).alias(f"x{i}") for i, (c, k) in enumerate(kinds) if k == "id"]).first()
-    total = rows["_n"]
-    out: dict[str, Marginal] = {}
-    numerical = [c for c, k in kinds if k == "numerical"]
-    categorical = [c for c, k in kinds if _kind_for_copula(k) == "categorical"]
-    grids = exact_quantiles(df, numerical, GRID) if numerical else {}
-    shares: dict[str, list[tuple[str, int]]] = {}
-    if categorical:
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"), qcol(c).cast("string").alias("value")) for c in categorical
-        ])).alias("p")).select("p.column", "p.value").where(F.col("value").isNotNull())
-        counted = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-        sizes = {r["column"]: r["k"] for r in counted.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
-        too_many = {c: k for c, k in sizes.items() if k > MAX_CATEGORIES}
-        if too_many:
-            raise ValueError(f"categorical columns with more than {MAX_CATEGORIES} values cannot be modelled "
-                             f"as copula marginals: {too_many}")
-        for r in counted.collect():
-            shares.setdefault(r["column"], []).append((r["value"], int(r["n"])))
+    grids = exact_quantiles(df, [c for c, k in kinds if k == "numerical"], GRID)
+    intervals = _category_intervals(df, [c for c, k in kinds if k == "categorical"])
+    sizes = {r["column"]: r["count"] for r in intervals.groupBy("column").count().collect()}
+    out = {}
     for i, (c, k) in enumerate(kinds):
-        filled = rows[f"n{i}"]
-        null_rate = 0.0 if total == 0 else 1.0 - filled / total
-        m = Marginal(c, _kind_for_copula(k), schema[c], null_rate)
-        if m.kind == "numerical":
-            m.grid = [grids.get((c, p)) for p in GRID]
-        elif m.kind == "categorical":
-            pairs = sorted(shares.get(c, []), key=lambda vn: vn[0].encode("utf-8"))
-            n = sum(v for _, v in pairs)
-            m.categories = [v for v, _ in pairs]
-            m.shares = [v / n for _, v in pairs] if n else []
-            acc, levels = 0, []
-            for _, v in pairs:
-                acc += v
-                levels.append(acc / n)
-            m.levels = levels
-        elif m.kind == "id":
-            top = rows[f"x{i}"] if f"x{i}" in rows.asDict() else None
-            m.id_start = (int(top) + 1) if isinstance(top, int) else 1
+        m = Marginal(c, k, schema[c], 1.0 - rows[f"n{i}"] / rows["_n"] if rows["_n"] else 0.0)
+        if k == "numerical" and rows[f"n{i}"]:
+            m.grid = [grids[c, p] for p in GRID]
+        elif k == "categorical":
+            m.categories = sizes.get(c, 0)
+        elif k == "id":
+            m.id_start = rows[f"x{i}"] + 1 if isinstance(rows[f"x{i}"], int) else 1
         out[c] = m
-    return out
+    return Marginals(out, intervals)
 
 
-def marginals_frame(spark: SparkSession, marginals: dict[str, Marginal]) -> DataFrame:
+def marginals_frame(spark: SparkSession, marginals: Marginals) -> DataFrame:
     """(column, kind, position, level, value, category, share, null_rate) rows of the marginals."""
-    rows = []
-    for m in marginals.values():
-        if m.kind == "numerical":
-            for pos, (lvl, v) in enumerate(zip(GRID, m.grid)):
-                rows.append((m.column, m.kind, pos, lvl, v, None, None, m.null_rate))
-        elif m.kind == "categorical":
-            for pos, (cat, share, lvl) in enumerate(zip(m.categories, m.shares, m.levels), start=1):
-                rows.append((m.column, m.kind, pos, lvl, None, cat, share, m.null_rate))
-    return spark.createDataFrame(rows, "column string, kind string, position int, level double, value double, "
-                                       "category string, share double, null_rate double")
-
-
-def _level_steps(m: Marginal, i: int) -> tuple[dict, dict]:
-    """Two projection steps turning value column x{i} and jitter j{i} into level u{i}.
-
-    Steps reference earlier columns by name so that no expression is
-    copied into another; composing them directly would grow the plan
-    multiplicatively (the grid lookup feeds every use of the level).
-    """
-    x, jitter = F.col(f"x{i}"), F.col(f"j{i}")
-    if m.kind == "numerical" and m.grid and all(g is not None for g in m.grid):
-        grid = F.array(*[F.lit(float(g)) for g in m.grid])
-        first = {f"b{i}": F.size(F.filter(grid, lambda g: g < x)),
-                 f"t{i}": F.size(F.filter(grid, lambda g: g <= x))}
-        below, upto = F.col(f"b{i}"), F.col(f"t{i}")
-        lo_g = F.element_at(grid, F.greatest(below, F.lit(1)))
-        hi_g = F.element_at(grid, F.least(below + 1, F.lit(len(GRID))))
-        inside = (below - 1 + F.try_divide(x - lo_g, hi_g - lo_g)) / 100.0
-        tied = (below + (upto - 1 - below) * jitter) / 100.0
-        level = (F.when(x.isNull(), None).when(upto > below, tied).when(below == 0, F.lit(0.0))
-                 .when(below >= len(GRID), F.lit(1.0)).otherwise(inside))
-        return first, {f"u{i}": level}
-    if m.kind == "categorical" and m.categories:
-        cats = F.create_map(*[z for k, c in enumerate(m.categories) for z in (F.lit(c), F.lit(k))])
-        first = {f"b{i}": F.try_element_at(cats, x)}
-        idx = F.col(f"b{i}")
-        ends = F.array(*[F.lit(float(v)) for v in m.levels])
-        starts = F.array(*[F.lit(float(v)) for v in [0.0, *m.levels[:-1]]])
-        lo = F.element_at(starts, idx + 1)
-        hi = F.element_at(ends, idx + 1)
-        return first, {f"u{i}": lo + (hi - lo) * jitter}
-    return {}, {f"u{i}": F.lit(None).cast("double")}
-
-
-def normal_scores(df: DataFrame, marginals: dict[str, Marginal], columns: list[str], seed: int) -> DataFrame:
+    numerical = [(m.column, m.kind, pos, level, value, None, None, m.null_rate) for m in marginals.columns.values()
+                 if m.kind == "numerical" for pos, (level, value) in enumerate(zip(GRID, m.grid or [None] * len(GRID)))]
+    rates = spark.createDataFrame([(m.column, m.kind, m.null_rate) for m in marginals.columns.values()],
+                                  "column string, kind string, null_rate double")
+    categorical = marginals.intervals.join(F.broadcast(rates), "column").select(
+        "column", "kind", "position", "level", F.lit(None).cast("double").alias("value"), "category", "share",
+        "null_rate")
+    return spark.createDataFrame(numerical, categorical.schema).unionByName(categorical)
+
+
+def _intervals_of(marginals: Marginals, column: str, table: DataFrame) -> DataFrame:
+    """``table`` for a join: sent to every task if the column has few categories."""
+    return F.broadcast(table) if marginals.columns[column].categories <= BROADCAST_CATEGORIES else table
+
+
+def _clipped(levels: np.ndarray) -> np.ndarray:
+    return np.clip(levels, EPS, 1.0 - EPS)
+
+
+def normal_scores(df: DataFrame, marginals: Marginals, columns: list[str]) -> DataFrame:
     """(z_0, ..., z_k) normal scores of the modelled columns, one row per input row."""
-    row_key = [qcol(c) for c in df.columns]
-    step = df.select(*[
-        (missing_to_null(c, marginals[c].dtype).cast("double") if marginals[c].kind == "numerical"
-         else qcol(c).cast("string")).alias(f"x{i}") for i, c in enumerate(columns)],
-        *[seeded_uniform(*row_key, seed=seed, stream=100 + i).alias(f"j{i}") for i in range(len(columns))])
-    firsts, levels = {}, {}
-    for i, c in enumerate(columns):
-        a, b = _level_steps(marginals[c], i)
-        firsts.update(a)
-        levels.update(b)
-    step = step.withColumns(firsts) if firsts else step
-    step = step.select(*[levels[f"u{i}"].alias(f"u{i}") for i in range(len(columns))])
-    step = step.select(*[F.when(F.col(f"u{i}").isNotNull(),
-                                F.least(F.greatest(F.col(f"u{i}"), F.lit(EPS)), F.lit(1.0 - EPS))).alias(f"c{i}")
-                         for i in range(len(columns))])
-    return step.select(*[normal_ppf(F.col(f"c{i}")).alias(f"z{i}") for i in range(len(columns))])
-
-
-def fit_correlation(df: DataFrame, marginals: dict[str, Marginal], columns: list[str], seed: int
-                    ) -> tuple[np.ndarray, np.ndarray]:
+    ms = [marginals.columns[c] for c in columns]
+    step = df.select(*[(missing_to_null(m.column, m.dtype).cast("double") if m.kind == "numerical"
+                        else qcol(m.column).cast("string")).alias(f"x{i}") for i, m in enumerate(ms)])
+    for i, m in enumerate(ms):
+        if m.kind == "categorical":
+            middles = marginals.intervals.where(F.col("column") == m.column).select(
+                F.col("category").alias(f"x{i}"), ((F.col("start") + F.col("level")) / 2).alias(f"u{i}"))
+            step = step.join(_intervals_of(marginals, m.column, middles), f"x{i}", "left")
+    grids = [np.array(m.grid) if m.kind == "numerical" else None for m in ms]
+
+    @F.pandas_udf(", ".join(f"z{i} double" for i in range(len(ms))))
+    def scores(values: pd.DataFrame) -> pd.DataFrame:
+        out = {}
+        for i, grid in enumerate(grids):
+            level = values.iloc[:, i].to_numpy(dtype=float)
+            if grid is not None and len(grid):
+                # A value that spans several grid points takes the middle of their levels.
+                first, last = np.searchsorted(grid, level), np.searchsorted(grid, level, side="right") - 1
+                level = np.where(np.isnan(level), np.nan, np.where(
+                    last >= first, (first + last) / 200.0, np.interp(level, grid, GRID)))
+            out[f"z{i}"] = ppf(_clipped(level))
+        return pd.DataFrame(out)
+
+    levels = [F.col(f"x{i}" if m.kind == "numerical" else f"u{i}").alias(f"v{i}") for i, m in enumerate(ms)]
+    return step.select(scores(F.struct(*levels)).alias("z")).select("z.*")
+
+
+def fit_correlation(df: DataFrame, marginals: Marginals, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Correlation matrix of the normal scores and its Cholesky factor (after eigenvalue clipping)."""
     k = len(columns)
-    if k == 0:
-        return np.zeros((0, 0)), np.zeros((0, 0))
-    # The scores are materialised before the aggregate so that the score
-    # expressions and the covariance aggregates compile as separate stages.
-    z = normal_scores(df, marginals, columns, seed).checkpoint(eager=True)
-    aggs = []
-    for i in range(k):
-        for j in range(i + 1, k):
-            a, b = F.col(f"z{i}"), F.col(f"z{j}")
-            aggs.append(F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)).alias(f"r{i}_{j}"))
-    row = z.agg(*aggs).first() if aggs else None
     corr = np.eye(k)
-    for i in range(k):
-        for j in range(i + 1, k):
-            v = row[f"r{i}_{j}"] if row is not None else None
-            v = 0.0 if v is None or not np.isfinite(v) else max(-1.0, min(1.0, float(v)))
-            corr[i, j] = corr[j, i] = v
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    if pairs:
+        row = normal_scores(df, marginals, columns).agg(*[F.corr(f"z{i}", f"z{j}") for i, j in pairs]).first()
+        for (i, j), r in zip(pairs, row):
+            corr[i, j] = corr[j, i] = 0.0 if r is None or not np.isfinite(r) else r
+    if k == 0:
+        return corr, corr
     vals, vecs = np.linalg.eigh(corr)
     fixed = vecs @ np.diag(np.clip(vals, 1e-6, None)) @ vecs.T
     d = np.sqrt(np.diag(fixed))
@@ -212,12 +179,10 @@ def fit_correlation(df: DataFrame, marginals: dict[str, Marginal], columns: list
     return fixed, np.linalg.cholesky(fixed)
 
 
-def fit_copula(df: DataFrame, kinds: list[tuple[str, str]] | None = None, seed: int = 42) -> Copula:
-    kinds = kinds or detect_column_kinds(df)
+def fit_copula(df: DataFrame, kinds: list[tuple[str, str]] | None = None) -> Copula:
     marginals = fit_marginals(df, kinds)
-    modelled = [c for c, _ in kinds if marginals[c].kind in ("numerical", "categorical")]
-    corr, factor = fit_correlation(df, marginals, modelled, seed)
-    return Copula([c for c, _ in kinds], marginals, modelled, corr, factor, df.schema)
+    modelled = [c for c, m in marginals.columns.items() if m.kind in ("numerical", "categorical")]
+    return Copula(marginals, modelled, *fit_correlation(df, marginals, modelled))
 
 
 def correlation_frame(spark: SparkSession, copula: Copula) -> DataFrame:
@@ -226,68 +191,69 @@ def correlation_frame(spark: SparkSession, copula: Copula) -> DataFrame:
     return spark.createDataFrame(rows, "column_a string, column_b string, correlation double")
 
 
-def _value(m: Marginal, u: Column) -> Column:
-    """Value of marginal m at level u."""
-    if m.kind == "numerical":
-        if any(g is None for g in m.grid):
-            return F.lit(None).cast(m.dtype)
-        grid = F.array(*[F.lit(float(g)) for g in m.grid])
-        pos = u * 100.0
-        idx = F.least(F.floor(pos).cast("int"), F.lit(len(GRID) - 2))
-        frac = pos - idx
-        lo = F.element_at(grid, idx + 1)
-        hi = F.element_at(grid, idx + 2)
-        x = F.least(F.greatest(lo + (hi - lo) * frac, F.lit(float(m.grid[0]))), F.lit(float(m.grid[-1])))
-        if isinstance(m.dtype, T.IntegralType):
-            return F.round(x).cast(m.dtype)
-        return x.cast(m.dtype)
-    if m.kind == "categorical":
-        if not m.categories:
-            return F.lit(None).cast(m.dtype)
-        cats = F.array(*[F.lit(c) for c in m.categories])
-        ends = F.array(*[F.lit(float(v)) for v in m.levels[:-1]])
-        idx = F.size(F.filter(ends, lambda e: e < u))
-        return F.element_at(cats, idx + 1).cast(m.dtype)
-    return F.lit(None).cast(m.dtype)
+def _with_category(drawn: DataFrame, marginals: Marginals, column: str, level: str, out: str) -> DataFrame:
+    """Add the category whose interval holds ``level``.
+
+    [0, 1] is cut into as many cells as there are categories, and each
+    interval is listed in every cell it touches.  A row then meets two
+    intervals on average, however uneven the shares are.
+    """
+    cells = marginals.columns[column].categories
+    if cells == 0:
+        return drawn.withColumn(out, F.lit(None).cast("string"))
+
+    def cell(x):
+        return F.least(F.floor(x * cells), F.lit(cells - 1)).cast("int")
+
+    table = marginals.intervals.where(F.col("column") == column).select(
+        F.explode(F.sequence(cell(F.col("start")), cell(F.col("level")))).alias("_cell"),
+        F.col("start").alias("_start"), F.col("level").alias("_end"), F.col("category").alias(out))
+    inside = (F.col("_start") < F.col(level)) & (F.col(level) <= F.col("_end"))
+    return (drawn.join(_intervals_of(marginals, column, table), (cell(F.col(level)) == F.col("_cell")) & inside)
+            .drop("_cell", "_start", "_end"))
 
 
 def sample(spark: SparkSession, copula: Copula, n: int, seed: int, num_partitions: int | None = None) -> DataFrame:
     """Draw ``n`` rows with the fitted table's schema (see module docstring)."""
-    k = len(copula.modelled)
-    base = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n)
+    ms = [copula.marginals.columns[c] for c in copula.modelled]
+    factor = copula.factor
+    grids = [np.array(m.grid) if m.kind == "numerical" else None for m in ms]
     rid = F.col("id")
-    step = base.select(rid, *[seeded_uniform(rid, seed=seed, stream=i).alias(f"a{i}") for i in range(k)],
-                       *[seeded_uniform(rid, seed=seed, stream=1000 + i).alias(f"m{i}") for i in range(k)])
-    step = step.select(rid, *[normal_ppf(F.col(f"a{i}")).alias(f"e{i}") for i in range(k)],
-                       *[F.col(f"m{i}") for i in range(k)])
-    step = step.select(rid, *[
-        sum((F.col(f"e{j}") * float(copula.factor[i, j]) for j in range(i + 1) if copula.factor[i, j] != 0.0),
-            F.lit(0.0)).alias(f"z{i}") for i in range(k)], *[F.col(f"m{i}") for i in range(k)])
-    step = step.select(rid, *[normal_cdf(F.col(f"z{i}")).alias(f"p{i}") for i in range(k)],
-                       *[F.col(f"m{i}") for i in range(k)])
-    step = step.select(rid, *[F.least(F.greatest(F.col(f"p{i}"), F.lit(EPS)), F.lit(1.0 - EPS)).alias(f"u{i}")
-                              for i in range(k)], *[F.col(f"m{i}") for i in range(k)])
+    drawn = spark.range(0, n, numPartitions=num_partitions)
+
+    if ms:
+        @F.pandas_udf(", ".join(f"v{i} double" for i in range(len(ms))))
+        def correlated(uniforms: pd.DataFrame) -> pd.DataFrame:
+            levels = _clipped(cdf(ppf(uniforms.to_numpy(dtype=float)) @ factor.T))
+            # Numerical columns get their value, categorical ones the level to look up.
+            return pd.DataFrame({
+                f"v{i}": levels[:, i] if grid is None else np.interp(levels[:, i], GRID, grid) if len(grid) else np.nan
+                for i, grid in enumerate(grids)})
+
+        uniforms = F.struct(*[seeded_uniform(rid, seed=seed, stream=i).alias(f"a{i}") for i in range(len(ms))])
+        drawn = drawn.select("id", correlated(uniforms).alias("v")).select("id", "v.*")
+    for i, m in enumerate(ms):
+        if m.kind == "categorical":
+            drawn = _with_category(drawn, copula.marginals, m.column, f"v{i}", f"c{i}")
     out = []
-    for c in copula.columns:
-        m = copula.marginals[c]
+    for c, m in copula.marginals.columns.items():
         if m.kind == "id":
-            value = (F.lit(m.id_start) + rid).cast(m.dtype)
+            value = F.lit(m.id_start) + rid
         elif c in copula.modelled:
             i = copula.modelled.index(c)
-            value = _value(m, F.col(f"u{i}"))
+            value = F.col(f"c{i}") if m.kind == "categorical" else F.col(f"v{i}")
+            if isinstance(m.dtype, T.IntegralType) and m.kind == "numerical":
+                value = F.round(value)
             if m.null_rate > 0:
-                value = F.when(F.col(f"m{i}") >= F.lit(m.null_rate), value)
+                value = F.when(seeded_uniform(rid, seed=seed, stream=1000 + i) >= m.null_rate, value)
         else:
-            value = F.lit(None).cast(m.dtype)
-        out.append(value.alias(c))
-    # A reliable checkpoint ends the plan here: later filters (e.g. dropping
-    # incomplete rows) would otherwise be pushed through the staged
-    # projections and re-inline every expression into one.
-    return step.select(*out).checkpoint(eager=True)
+            value = F.lit(None)
+        out.append(value.cast(m.dtype).alias(c))
+    # Stored, so that jobs reading the rows several times draw them once.
+    return drawn.select(*out).checkpoint(eager=True)
 
 
 def independent_sample(spark: SparkSession, copula: Copula, n: int, seed: int) -> DataFrame:
     """Rows whose columns are drawn independently from the same marginals (no correlation)."""
-    k = len(copula.modelled)
-    ident = Copula(copula.columns, copula.marginals, copula.modelled, np.eye(k), np.eye(k), copula.schema)
-    return sample(spark, ident, n, seed)
+    ident = np.eye(len(copula.modelled))
+    return sample(spark, Copula(copula.marginals, copula.modelled, ident, ident), n, seed)

@@ -54,15 +54,15 @@ def copula_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
     return synth.marginals_frame(spark, synth.fit_marginals(cleaned))
 
 
-def copula_correlation(spark: SparkSession, data_dir: str, seed: int = presets.SPLIT_SEED) -> DataFrame:
+def copula_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second half of the copula fit: the correlation matrix of the normal scores."""
-    return synth.correlation_frame(spark, synth.fit_copula(cleaned_survey(spark, data_dir), seed=seed))
+    return synth.correlation_frame(spark, synth.fit_copula(cleaned_survey(spark, data_dir)))
 
 
 def synthesize_rows(spark: SparkSession, data_dir: str, n: int = presets.SYNTHETIC_ROWS,
                     seed: int = presets.SPLIT_SEED) -> DataFrame:
     """n rows drawn from a copula fitted to the cleaned survey, with its schema."""
-    copula = synth.fit_copula(cleaned_survey(spark, data_dir), seed=seed)
+    copula = synth.fit_copula(cleaned_survey(spark, data_dir))
     return synth.sample(spark, copula, n, seed)
 
 
@@ -99,7 +99,7 @@ def synthetic_data_run(spark: SparkSession, data_dir: str, work_dir: str | None
                        n: int = presets.SYNTHETIC_ROWS, seed: int = presets.SPLIT_SEED) -> DataFrame:
     """Fit a copula to the cleaned survey, draw n rows to CSV, read them back and score them."""
     real = cleaned_survey(spark, data_dir)
-    copula = synth.fit_copula(real, seed=seed)
+    copula = synth.fit_copula(real)
     drawn = synth.sample(spark, copula, n, seed)
     path = job_dir(spark, data_dir, "synthetic", work_dir) + "/drawn_csv"
     files.write_csv(drawn, path)
@@ -116,7 +116,7 @@ def dashboard_synthetic_preview(spark: SparkSession, data_dir: str, n: int = pre
     if not 100 <= n <= 10_000:
         raise ValueError("n must be between 100 and 10,000")
     fit_rows = profile.sample_exact(read_survey(spark, data_dir), sample_rows, seed).checkpoint(eager=True)
-    copula = synth.fit_copula(fit_rows, seed=seed)
+    copula = synth.fit_copula(fit_rows)
     drawn = synth.sample(spark, copula, n, seed).checkpoint(eager=True)
     compared = profile.compare_profiles(fit_rows, drawn)
     log.info("compared %d statistics of sampled and drawn rows", compared.count())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import normal_cdf, normal_ppf
 from contrail.operators import fidelity, synth
+from contrail.plans.data_processing import cleaned_survey
 
 
 def test_ks_shape_example(spark):
@@ -57,7 +58,7 @@ def test_copula_draws_keep_ranges_categories_and_are_partition_independent(spark
     rows = [(i % 50 + 7, "A" if i % 3 else "B", float(i % 17) * 0.5, None if i % 25 == 0 else i % 4)
             for i in range(1000)]
     real = spark.createDataFrame(rows, "age long, grade string, delay double, level long")
-    cop = synth.fit_copula(real, seed=3)
+    cop = synth.fit_copula(real)
     drawn = synth.sample(spark, cop, 2000, seed=11)
     again = synth.sample(spark, cop, 2000, seed=11, num_partitions=3)
     assert drawn.count() == 2000 and drawn.exceptAll(again).count() == 0
@@ -67,3 +68,30 @@ def test_copula_draws_keep_ranges_categories_and_are_partition_independent(spark
     null_share = drawn.agg(F.avg(F.col("level").isNull().cast("double"))).first()[0]
     assert abs(null_share - 0.04) < 0.02
     assert [(f.name, f.dataType) for f in drawn.schema] == [(f.name, f.dataType) for f in real.schema]
+
+
+def _trend(real, drawn):
+    scores = [r["score"] for r in fidelity.column_pair_trends(fidelity.fidelity_input(real, drawn)).collect()]
+    return sum(scores) / len(scores)
+
+
+def test_copula_keeps_dependence_of_columns_with_many_ties(spark, sf001):
+    real = cleaned_survey(spark, sf001)
+    copula = synth.fit_copula(real)
+    drawn, independent = (draw(spark, copula, 5000, 5) for draw in (synth.sample, synth.independent_sample))
+    delays = "arrival_delay_log", "departure_delay_log"
+    assert abs(drawn.corr(*delays) - real.dropna().corr(*delays)) < 0.1
+    assert abs(independent.corr(*delays)) < 0.1
+    assert _trend(real, drawn) > _trend(real, independent)
+
+
+def test_copula_models_columns_with_very_many_categories(spark):
+    # Half of the rows share one name; the others have a name each.
+    real = spark.range(300_000).select(
+        F.when(F.col("id") % 2 == 0, "common").otherwise(F.concat(F.lit("n"), "id")).alias("name"),
+        (F.col("id") % 100 - 50).alias("x"))
+    copula = synth.fit_copula(real)
+    assert copula.marginals.columns["name"].categories == 150_001
+    drawn = synth.sample(spark, copula, 4000, 1)
+    assert drawn.count() == 4000 and drawn.join(real, "name", "left_anti").count() == 0
+    assert abs(drawn.where("name = 'common'").count() / 4000 - 0.5) < 0.05
