@@ -11,7 +11,7 @@ from contrail.functions.hashing import seeded_hash
 MAX_PASSES = 3
 #: Words in a block, the unit of apportionment.
 BLOCK_WORDS = 32
-#: Words that one shard holds, about.
+#: Words of a source that one shard holds, about.
 SHARD_WORDS = 500_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -107,10 +107,11 @@ def mix_sources(
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = capped_targets(totals, weights)
 
-    # The number of shards follows the corpus, so a shard's documents fit a task.
-    words = sized.agg(F.sum("size")).first()[0] or 0
-    n_shards = words // shard_words + 1
-    sharded = sized.withColumn("shard", F.pmod(seeded_hash(F.col("doc_id"), seed=seed), F.lit(n_shards)))
+    # The number of shards follows the source: a shard's documents fit a task and still hold many blocks.
+    shards = totals.select("source", (F.floor(F.col("source_size") / shard_words) + 1).alias("shards"))
+    sharded = _join_source(sized, F.broadcast(shards)).withColumn(
+        "shard", F.pmod(seeded_hash(F.col("doc_id"), seed=seed), F.col("shards"))
+    ).drop("shards")
 
     everything = Window.partitionBy()
     blocks = targets.select(

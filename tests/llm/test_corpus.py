@@ -31,6 +31,14 @@ def test_mix_reaches_targets_and_caps(spark, documents, prose):
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(7)).collect())
 
 
+def test_mix_uses_every_document_of_a_small_source_of_short_texts(documents, prose):
+    small = documents([prose(i, 7) for i in range(60)], source="a")
+    large = documents([prose(i, 500) for i in range(60)], source="b").withColumn("doc_id", F.col("doc_id") + 100)
+    rows = mixing.mix_sources(small.unionByName(large), shard_words=500).where("doc_id < 100").collect()
+    assert sum(r.taken for r in rows) == pytest.approx(3 * 7 * 60, abs=32)
+    assert sum(r.taken == 0 for r in rows) == 0
+
+
 def test_apportionment_matches_highest_quotients(spark):
     votes = {1: 530, 2: 241, 3: 240, 4: 90, 5: 3, 6: 0}
     table = spark.createDataFrame([(0, k, float(v), 47) for k, v in votes.items()], "g int, k int, w double, seats int")
