@@ -94,10 +94,12 @@ def learn_profiles(labelled: DataFrame, seed: int = 7) -> dict[str, np.ndarray]:
     }
 
 
-def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], seed: int = 7) -> DataFrame:
+def identify_language(
+    docs: DataFrame, profiles: dict[str, np.ndarray], seed: int = 7, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Compare every whole text with the languages' prototypes.
 
-    Returns doc_id, lang_pred and score, the cosine of the text's hypervector
+    Returns doc_id, the columns ``carry``, lang_pred and score, the cosine of the text's hypervector
     with the nearest prototype, cut to [0, 1].  Ties go to the first language by
     name.  Texts that are null, empty or without letters, and all texts if there
     are no profiles, get ``und`` with score 0.  Repeated rows each get a row.
@@ -121,8 +123,11 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], seed: in
                 found.append(names[best])
                 scores.append(min(max(float(cosines[best]), 0.0), 1.0))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
+                [*(batch[n] for n in kept), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                [*kept, "lang_pred", "score"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(compare, "doc_id bigint, lang_pred string, score double")
+    kept = ["doc_id", *carry]
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *carry, *([] if "text" in carry else ["text"]))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(kept).schema)
+    return rows.mapInArrow(compare, f"{kinds}, lang_pred string, score double")

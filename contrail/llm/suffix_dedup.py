@@ -208,11 +208,12 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Earlier means in a document with a smaller id, or before it in the same one.
     Strings are judged on the input, not on what is left, and never cross
     documents.  Returns doc_id, the columns ``carry``, n_bytes, n_removed, n_spans (runs of removed
-    bytes) and kept, the remaining bytes.  Null and short texts lose nothing; ids
-    must not be null or repeat; an empty table gives none.  ``kept`` may begin or
+    bytes) and kept, the remaining bytes.  Null and short texts lose nothing.  Rows
+    without an id have no place in the order: they stay whole, and nothing is
+    removed for their sake.  Ids must not repeat; an empty table gives none.  ``kept`` may begin or
     end inside a character.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     pieces = texts.mapInArrow(_cut_texts, _PIECES).repartition("name")
     named, alike = Window.partitionBy("name"), Window.partitionBy("name", "content")
     first = F.min(F.struct("doc_id", "place")).over(alike) == F.struct("doc_id", "place")

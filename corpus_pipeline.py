@@ -24,22 +24,25 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents without a language: null, empty and those without letters.
 
     Profiles are learned from all documents that name their language; documents
-    that don't take the language found.
+    that don't take the language found.  Documents without an id get one that
+    follows from their content, above 2**62, so that later stages can tell them apart.
     """
-    found = language_id.identify_language(docs, language_id.learn_profiles(docs))
-    named = docs.select(COLUMNS).join(found.select("doc_id", "lang_pred"), "doc_id")
+    found = language_id.identify_language(docs, language_id.learn_profiles(docs), carry=tuple(COLUMNS[1:]))
+    content = F.shiftrightunsigned(F.xxhash64("text", "lang", "source"), 2)
     return (
-        named.where(F.col("lang_pred") != language_id.UNDETERMINED)
+        found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+        .withColumn("doc_id", F.coalesce("doc_id", content + F.lit(1 << 62)))
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(COLUMNS)
     )
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id."""
+    """Of each group of similar documents, keep the one with the smallest id; of repeated rows, keep one."""
     groups = similarity_join.similarity_components(docs)
     others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.select(COLUMNS).join(others, "doc_id", "left_anti")
+    # Texts are dealt once, by id, for both steps.
+    return docs.select(COLUMNS).repartition("doc_id").join(others, "doc_id", "left_anti").select(COLUMNS).distinct()
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
