@@ -1,4 +1,4 @@
-"""Threshold-scaled sketches of five-word shingles."""
+"""Fingerprints from the hashes of all five-word shingles."""
 
 from __future__ import annotations
 
@@ -6,22 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-#: One shingle hash in so many is kept.
-SCALE = 16
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
-def sketch(text: Column, scale: int = SCALE, words: int = SHINGLE_WORDS) -> Column:
-    """The text's shingle hashes below ``2**63 / scale``, sorted, as array<bigint>.
+def sketch(text: Column, words: int = SHINGLE_WORDS) -> Column:
+    """The hashes of all the text's shingles, each once and sorted, as array<bigint>.
 
-    The threshold is the same for every text, so the sketch of a union is the
-    union of the sketches, and the share of one sketch found in another
-    estimates containment whatever the lengths.  The smallest hash is kept
-    even above the threshold: a text with any word has a non-empty sketch.
-    A text of fewer words than a shingle is one shingle; null, empty and
+    None is left out, so the share of one sketch found in another is their
+    containment whatever the lengths, also for texts of a few words.  A text of fewer words than a shingle is one shingle; null, empty and
     blank texts have an empty sketch.
     """
-    threshold = (1 << 63) // scale
     hashes = F.transform(
         F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != ""),
         lambda w: F.xxhash64(w),
@@ -36,11 +30,7 @@ def sketch(text: Column, scale: int = SCALE, words: int = SHINGLE_WORDS) -> Colu
         )
         return F.when(F.size(h) > 0, windows).otherwise(F.array().cast("array<bigint>"))
 
-    def kept(all_hashes: Column) -> Column:
-        below = F.filter(all_hashes, lambda x: x < threshold)
-        return F.array_sort(F.array_distinct(F.array_compact(F.array_append(below, F.array_min(all_hashes)))))
-
-    return _let(_let(hashes, shingles), kept)
+    return F.sort_array(F.array_distinct(_let(hashes, shingles)))
 
 
 def _let(value: Column, body) -> Column:

@@ -74,9 +74,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     In the edited text, the start of the next document replaces the last third.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("sketch", fingerprints.sketch(F.col("text")))
-    pairs = fingerprints.with_next_document(docs, ["text", "sketch"]).select(
-        "doc_id", "sketch", "next_sketch", F.char_length("text").cast("long").alias("n_chars"),
+    # Sketches are larger than their texts, so only texts are shuffled.
+    pairs = fingerprints.with_next_document(docs, ["text"]).select(
+        "doc_id", fingerprints.sketch(F.col("text")).alias("sketch"),
+        fingerprints.sketch(F.col("next_text")).alias("next_sketch"),
+        F.char_length("text").cast("long").alias("n_chars"),
         fingerprints.with_tail_replaced(F.col("text"), F.col("next_text")).alias("edited"),
     )
     compared = pairs.withColumn("edited_sketch", fingerprints.sketch(F.col("edited")))

@@ -70,6 +70,15 @@ def test_sketches_estimate_containment(spark, documents, prose):
     assert [len(found[i]) for i in (3, 4, 5)] == [0, 0, 0] and found[6] == found[7] and len(found[6]) == 1
 
 
+def test_short_texts_are_found_in_long_ones(documents, prose):
+    words = prose(5, 3000).split()
+    parts = [" ".join(words[i * 20 : i * 20 + 5 + i % 20]) for i in range(100)]
+    docs = documents([" ".join(words), *parts]).withColumn("s", fingerprints.sketch(F.col("text")))
+    long = docs.where("doc_id = 0").select(F.col("s").alias("whole"))
+    rows = docs.crossJoin(long).select(fingerprints.containment(F.col("s"), F.col("whole")).alias("share")).collect()
+    assert [r.share for r in rows] == [1.0] * 101
+
+
 def test_next_document_in_descending_order(documents):
     docs = documents([f"t{i}" for i in range(200)]).where("doc_id % 7 <> 3")
     ids = sorted((r.doc_id for r in docs.collect()), reverse=True)
