@@ -52,11 +52,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its url; words are learned from page titles."""
+    """Allow or block every page by its url; words are learned from the text of all pages."""
     pages = read_table(spark, data_dir, "pages")
-    titles = pages.select(F.regexp_extract("html", "<title>([^<]*)", 1).alias("title"))
+    texts = pages.select(urls.page_text(F.col("html")).alias("text"))
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return urls.judge_urls(pages, rules, titles, "title")
+    return urls.judge_urls(pages, rules, texts, "text")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ import math
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Longest word looked for in a host name.
 LONGEST_WORD = 20
 _LETTERS = r"a-zA-Z\u00C0-\u024F"
+#: Comments, scripts and styles with their content (to the end if unclosed), other tags and character references.
+_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|</?[a-z!?][^>]*>|&#?\w+;"
 
 
 def parse_url(pages: DataFrame) -> DataFrame:
@@ -56,6 +58,11 @@ def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     return places.join(best, ["host", "path"], "left")
 
 
+def page_text(html: Column) -> Column:
+    """The whole text of a page, title included, with a blank for all markup."""
+    return F.regexp_replace(html, _MARKUP, " ")
+
+
 def word_counts(texts: DataFrame, column: str) -> DataFrame:
     """word and n: how often each lower-case word of letters occurs in all rows of a text column."""
     words = F.filter(F.split(F.lower(F.col(column)), f"[^{_LETTERS}]+"), lambda w: w != "")
@@ -70,7 +77,8 @@ def segment(labels: DataFrame, words: DataFrame) -> DataFrame:
     the vocabulary may be of any size.  Unknown words get a probability that falls
     tenfold with every letter.  ``labels`` holds no label twice.
     """
-    total = words.agg(F.sum("n")).first()[0] or 1
+    # Part of the same plan, so that the words are counted once.
+    total = F.broadcast(words.agg(F.coalesce(F.sum("n"), F.lit(1)).alias("total")))
     starts = F.sequence(F.lit(1), F.length("label"))
     spans = (
         labels.where(F.length("label") > 0)
@@ -81,16 +89,19 @@ def segment(labels: DataFrame, words: DataFrame) -> DataFrame:
         .select("label", "start", "length", F.expr("substring(label, start, length)").alias("word"))
     )
     known = (
-        spans.join(words, "word")
+        spans.join(words, "word").crossJoin(total)
         .groupBy("label")
-        .agg(F.collect_list(F.struct("start", "length", F.log(F.col("n") / total).alias("score"))).alias("known"))
+        .agg(F.collect_list(F.struct("start", "length", F.log(F.col("n") / F.col("total")).alias("score"))).alias("known"))
     )
 
     @F.pandas_udf("array<string>")
-    def best_split(label: pd.Series, known: pd.Series) -> pd.Series:
-        return pd.Series([viterbi(text, [] if spans is None else spans, total) for text, spans in zip(label, known)])
+    def best_split(label: pd.Series, known: pd.Series, total: pd.Series) -> pd.Series:
+        return pd.Series([
+            viterbi(text, [] if spans is None else spans, n) for text, spans, n in zip(label, known, total)
+        ])
 
-    return labels.join(known, "label", "left").select("label", best_split("label", "known").alias("words"))
+    found = labels.join(known, "label", "left").crossJoin(total)
+    return found.select("label", best_split("label", "known", "total").alias("words"))
 
 
 def viterbi(text: str, known: Iterable[dict], total: int) -> list[str]:

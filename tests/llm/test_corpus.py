@@ -139,6 +139,23 @@ def test_url_rules_and_segmentation(spark):
     assert {r.label: r.words for r in words.collect()} == {"freepills": ["free", "pills"], "zzfree": ["zz", "free"]}
 
 
+def test_host_words_come_from_the_whole_page(spark):
+    html = """<html><head><title>News</title><style>p{colour:red}</style><SCRIPT>var track;</SCRIPT ></head>
+        <body class="wide"><!-- hidden <p>note</p> --><p>purple &amp; <b>lantern</b>, 3 < 4</p><script>open ended"""
+    pages = spark.createDataFrame([(html,), (None,)], "html string").select(urls.page_text(F.col("html")).alias("t"))
+    words = urls.word_counts(pages, "t")
+    assert {r.word: r.n for r in words.collect()} == {"news": 1, "purple": 1, "lantern": 1}
+
+
+def test_url_job_segments_hosts_by_words_of_the_body(spark, tmp_path, monkeypatch):
+    table = [(1, "http://purplelantern.org/", "<title>News</title><p>purple lantern</p>")]
+    spark.createDataFrame(table, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    learned = []
+    monkeypatch.setattr(urls, "judge_urls", lambda pages, rules, texts, column: learned.append(urls.word_counts(texts, column)))
+    queries.url_verdicts(spark, str(tmp_path))
+    assert {r.word for r in learned[0].collect()} == {"news", "purple", "lantern"}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.repeat(rng.normal(size=(20, 8)), 30, axis=0) + 0.3 * rng.normal(size=(600, 8))
