@@ -14,10 +14,12 @@ from contrail.llm import (
     neighbours,
     quality,
     sharding,
+    simhash,
     similarity_join,
     suffix_dedup,
     tokenize,
     urls,
+    whitening,
 )
 from contrail.sources.tables import read_table
 
@@ -120,3 +122,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when strings of 100 bytes that occur earlier are removed."""
     left = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    found = whitening.whiten_embeddings(read_table(spark, data_dir, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -168,7 +168,7 @@ def decode(encoded: DataFrame, ranks: list[tuple[bytes, int]]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _Decoder(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, column="ids"):
             decoded = [decoder.bytes(np.frombuffer(i or b"", "<u4")).tobytes() for i in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"]
