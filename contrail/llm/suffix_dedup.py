@@ -4,7 +4,9 @@ Every string of 100 bytes that also starts earlier is found with suffix arrays
 that the difference-cover algorithm builds.  To spread them over a cluster, texts are
 cut into pieces by content: all 100-byte strings with the same smallest inner hash,
 their anchor, belong to pieces of the same name, wherever they occur.  Pieces that
-are equal as a whole need no sorting; only different pieces of one name do.
+are equal as a whole need no sorting; only different pieces of one name do.  Where a passage
+is in very many documents, the pieces at its ends have one name and all differ; they are
+divided into single strings, which are equal as a whole or not at all.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ from contrail.llm.suffix_array import LONGEST, repeats
 LENGTH = 100
 #: Bytes that are hashed for an anchor.
 ANCHOR = 24
-#: Anchor of a second cut, for names that very many different pieces have.
-LONG_ANCHOR = 72
+#: A name of more different pieces is divided into single strings.
 FREQUENT = 2_000
 #: Texts are cut in segments of so many bytes, to bound memory.
-SEGMENT = 1 << 22
+SEGMENT = 1 << 19
 #: Bytes of pieces whose suffixes are sorted together.
 SORTED_BYTES = 400_000
+#: What a single string takes there.
+STRING_BYTES = 50
 #: Pieces that are compared with each other before they leave their task.
 COMPARED_PIECES = 200_000
 
@@ -70,9 +73,7 @@ def cut(data: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All pieces of the texts.  ``place`` packs a piece's first start and number of starts.
 
-    Pieces that equal an earlier one of the few before are marked as repeated
-    at once and get a name of their own, so that a passage in very many
-    documents doesn't send them all to one task.
+    Pieces are compared within the task first, see ``_mark_repeated``.
     """
     rows: list[tuple[np.ndarray, ...]] = []
     held = 0
@@ -91,9 +92,22 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mark_repeated(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Pieces that equal an earlier one are marked as repeated at once and get a name of their own.
+
+    So a passage in very many documents doesn't send them all to one task.  A
+    piece with the same id and place is the same one, from a repeated row.
+    """
     ids, names, contents, places = (np.concatenate(column) for column in zip(*rows))
     order = np.lexsort((places, ids, contents, names))
-    same = (names[order][1:] == names[order][:-1]) & (contents[order][1:] == contents[order][:-1])
+
+    def again(column: np.ndarray) -> np.ndarray:
+        return column[order][1:] == column[order][:-1]
+
+    same = again(names) & again(contents)
+    # A repeated row follows its own piece, which may be an earlier document's copy or the first.
+    heads = np.flatnonzero(np.r_[True, ~same])
+    first = np.repeat(order[heads], np.diff(np.append(heads, len(order))))[1:]
+    same &= (ids[order][1:] != ids[first]) | (places[order][1:] != places[first])
     repeated = np.zeros(len(order), bool)
     repeated[order[1:][same]] = True
     names[repeated] = mix((ids[repeated] ^ (places[repeated] << 20)).view(np.uint64)).view(np.int64)
@@ -104,61 +118,65 @@ def _mark_repeated(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the pieces asked for; pieces of frequent names are cut again by a longer anchor."""
+    """The bytes of the pieces asked for.  Pieces of frequent names come as single strings, without bytes."""
+    strings: list[tuple[np.ndarray, ...]] = []
+    held = 0
     for batch in slices(batches):
         ids, names, places, pieces = [], [], [], []
         for doc_id, text, asked in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "asked"))):
-            data = text.encode("utf-8", "replace")
-            for piece in asked:
+            data = (text or "").encode("utf-8", "replace") if asked else b""
+            for piece in asked or ():
                 start, count = piece["place"] >> 8, piece["place"] & 255
-                parts = [(piece["name"], start, count)]
+                own = data[start : start + count + LENGTH - 1]
                 if piece["frequent"]:
-                    own = np.frombuffer(data[start : start + count + LENGTH - 1], np.uint8)
-                    again = cut(own, LONG_ANCHOR)
-                    parts = [(int(name), start + int(s), int(n)) for s, n, name in zip(*again[:3])]
-                for name, begin, n in parts:
+                    starts, _, hashes, _ = cut(np.frombuffer(own, np.uint8), LENGTH)
+                    n = len(starts)
+                    strings.append((np.full(n, doc_id), hashes, np.full(n, piece["name"]), (starts + start) << 8 | 1))
+                    held += n
+                else:
                     ids.append(doc_id)
-                    names.append(name)
-                    places.append(begin << 8 | n)
-                    pieces.append(data[begin : begin + n + LENGTH - 1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(names, pa.int64()), pa.array(places, pa.int64()), pa.array(pieces, pa.binary())],
-            ["doc_id", "name", "place", "piece"],
-        )
+                    names.append(piece["name"])
+                    places.append(piece["place"])
+                    pieces.append(own)
+        yield _sliced(pa.array(ids, pa.int64()), pa.array(names, pa.int64()), pa.array(places, pa.int64()), pieces=pieces)
+        if held > COMPARED_PIECES:
+            yield _sliced(*_mark_repeated(strings).select(["doc_id", "name", "place", "content", "repeated"]))
+            strings, held = [], 0
+    if held:
+        yield _sliced(*_mark_repeated(strings).select(["doc_id", "name", "place", "content", "repeated"]))
+
+
+def _sliced(ids: pa.Array, names: pa.Array, places: pa.Array, contents: pa.Array | None = None,
+            repeated: pa.Array | None = None, pieces: list[bytes] | None = None) -> pa.RecordBatch:
+    n = len(ids)
+    return pa.RecordBatch.from_arrays(
+        [ids, names, places, pa.nulls(n, pa.int64()) if contents is None else contents,
+         pa.array([False] * n, pa.bool_()) if repeated is None else repeated,
+         pa.nulls(n, pa.binary()) if pieces is None else pa.array(pieces, pa.binary())],
+        ["doc_id", "name", "place", "content", "repeated", "piece"],
+    )
 
 
 def _sort_pieces(rows: pd.DataFrame) -> pd.DataFrame:
     """The starts of repeated strings in all pieces of some names, as places."""
-    rows = rows.sort_values(["name", "doc_id", "place"])
-    lengths = rows["piece"].map(len).to_numpy()
-    # Pieces of a name stay together; a group beyond the sorter's limit is cut between names.
-    ends = np.cumsum(lengths + 1)
+    # Pieces of repeated rows are the same piece.
+    rows = rows.sort_values(["name", "content", "doc_id", "place"]).drop_duplicates(["doc_id", "place"])
+    single = rows["piece"].isna()
+    strings, rows = rows[single], rows[~single]
+    found = [strings.loc[strings["repeated"] | strings.duplicated(["name", "content"]), ["doc_id", "place"]]]
+    # Pieces of a name stay together: a name has at most FREQUENT, so they fit the sorter.
+    ends = np.cumsum(rows["piece"].map(len).to_numpy(np.int64) + 1)
     names = rows["name"].to_numpy()
     last = np.append(names[1:] != names[:-1], True)
-    found, begin = [], 0
+    begin = 0
     while begin < len(rows):
         base = ends[begin - 1] if begin else 0
-        fits = begin + np.flatnonzero(last[begin:] & (ends[begin:] - base < LONGEST))
-        if len(fits):
-            found.append(_sort_some(rows.iloc[begin : fits[-1] + 1]))
-            begin = int(fits[-1]) + 1
-        else:
-            end = begin + int(last[begin:].argmax()) + 1
-            found.append(_compare_strings(rows.iloc[begin:end]))
-            begin = end
+        end = int(begin + np.flatnonzero(last[begin:] & (ends[begin:] - base < LONGEST))[-1]) + 1
+        found.append(_sort_some(rows.iloc[begin:end]))
+        begin = end
     return pd.concat(found)
 
 
-def _compare_strings(rows: pd.DataFrame) -> pd.DataFrame:
-    """As ``_sort_some``, for a name with too many bytes to sort: each string by its own hash."""
-    cuts = [cut(np.frombuffer(piece, np.uint8), LENGTH) for piece in rows["piece"]]
-    counts = [len(c[0]) for c in cuts]
-    strings = pd.Series(np.concatenate([c[2] for c in cuts]))
-    places = np.repeat(rows["place"].to_numpy() >> 8, counts) + np.concatenate([c[0] for c in cuts])
-    again = strings.duplicated().to_numpy()
-    return pd.DataFrame({"doc_id": np.repeat(rows["doc_id"].to_numpy(), counts)[again], "place": places[again] << 8 | 1})
-
-
 def _sort_some(rows: pd.DataFrame) -> pd.DataFrame:
     pieces = rows["piece"].tolist()
     ids, places = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
@@ -187,8 +205,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.array((sorted_out or []) + (whole or []), np.int64)
             starts = places >> 8
             change = np.zeros(len(data) + 1, np.int32)
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + (places & 255) + LENGTH - 1, -1)
+            np.add.at(change, np.minimum(starts, len(data)), 1)
+            np.add.at(change, np.minimum(starts + (places & 255) + LENGTH - 1, len(data)), -1)
             gone = np.cumsum(change[:-1]) > 0
             columns["n_bytes"].append(len(data))
             columns["n_removed"].append(int(gone.sum()))
@@ -208,10 +226,10 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Earlier means in a document with a smaller id, or before it in the same one.
     Strings are judged on the input, not on what is left, and never cross
     documents.  Returns doc_id, the columns ``carry``, n_bytes, n_removed, n_spans (runs of removed
-    bytes) and kept, the remaining bytes.  Null and short texts lose nothing.  Rows
+    bytes) and kept, the remaining bytes.  Null and short texts lose nothing; texts may have any length.  Rows
     without an id have no place in the order: they stay whole, and nothing is
-    removed for their sake.  Ids must not repeat; an empty table gives none.  ``kept`` may begin or
-    end inside a character.
+    removed for their sake.  Repeated rows count as one document, and each gets its result; rows of one
+    id should not differ in text.  An empty table gives no rows.  ``kept`` may begin or end inside a character.
     """
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     pieces = texts.mapInArrow(_cut_texts, _PIECES).repartition("name")
@@ -223,23 +241,26 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         .where(F.col("repeated") | ~F.col("first") | (F.col("variants") > 1))
     )
     whole = F.col("repeated") | ~F.col("first")
+    frequent = F.col("variants") > FREQUENT
+    starts = F.col("place") % 256
     # One row per document that has pieces to remove or to sort; read twice below.
     marked = judged.groupBy("doc_id").agg(
         F.collect_list(F.when(whole, F.col("place"))).alias("repeated"),
-        F.collect_list(F.when(~whole, F.struct("name", "place", (F.col("variants") > FREQUENT).alias("frequent")))).alias("asked"),
-        F.sum(F.when(~whole, (F.col("place") % 256) + LENGTH).otherwise(0)).alias("bytes"),
+        F.collect_list(F.when(~whole, F.struct("name", "place", frequent.alias("frequent")))).alias("asked"),
+        F.sum(F.when(whole, 0).when(frequent, starts * STRING_BYTES).otherwise(starts + LENGTH)).alias("bytes"),
     ).checkpoint()
 
     groups = (marked.agg(F.sum("bytes")).first()[0] or 0) // SORTED_BYTES + 1
-    asked = marked.where(F.size("asked") > 0).select("doc_id", "asked")
+    # Texts are dealt once.  Both joins read them, so neither may filter or pick columns before that.
+    dealt = docs.select("doc_id", *carry, "text").repartition("doc_id")
     found = (
-        texts.where(F.octet_length("text") >= LENGTH).join(asked, "doc_id")
-        .mapInArrow(_slice_texts, "doc_id bigint, name bigint, place bigint, piece binary")
+        dealt.join(marked.select("doc_id", "asked"), "doc_id", "left")
+        .mapInArrow(_slice_texts, "doc_id bigint, name bigint, place bigint, content bigint, repeated boolean, piece binary")
         .groupBy(F.pmod(F.xxhash64("name"), F.lit(groups)))
         .applyInPandas(_sort_pieces, "doc_id bigint, place bigint")
         .groupBy("doc_id").agg(F.collect_list("place").alias("found"))
     )
     removed = marked.select("doc_id", "repeated").join(found, "doc_id", "left")
-    rows = docs.select("doc_id", *carry, "text").join(removed, "doc_id", "left")
+    rows = dealt.join(removed, "doc_id", "left")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select("doc_id", *carry).schema)
     return rows.mapInArrow(_remove, f"{kinds}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

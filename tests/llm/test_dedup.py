@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from contrail.llm import suffix_dedup
 from contrail.llm.components import connected_components
 from contrail.llm.similarity_join import Region, similarity_components
 from contrail.llm.suffix_array import repeats, suffix_ranks
@@ -37,7 +38,8 @@ def test_similar_documents_match_brute_force(documents, texts):
     assert rows == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_repeated_passages_match_brute_force(documents, texts):
+def without_repeats(texts):
+    """What stays of each text, comparing all strings of 100 bytes."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -49,8 +51,30 @@ def test_repeated_passages_match_brute_force(documents, texts):
             seen.add(string)
         runs = int((np.diff(np.r_[False, gone].astype(int)) == 1).sum())
         expected[i] = (len(data), int(gone.sum()), runs, bytes(b for b, g in zip(data, gone) if not g))
+    return expected
+
+
+def test_repeated_passages_match_brute_force(documents, texts):
     rows = remove_repeats(documents(texts)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeats(texts)
+
+
+def test_a_passage_in_very_many_documents(documents, prose, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", 20)
+    monkeypatch.setattr(suffix_dedup, "COMPARED_PIECES", 500)
+    footer = prose(1, 30)
+    texts = [f"{prose(k, 12)} {footer} {prose(k % 90 + 1000, 12)}" for k in range(2, 400)]
+    rows = remove_repeats(documents(texts).repartition(7)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeats(texts)
+
+
+def test_repeated_rows_stay_whole(documents, prose):
+    texts = [prose(1, 60), prose(2, 60), f"{prose(3, 40)} {prose(1, 60)}"]
+    once = {r.doc_id: bytes(r.kept) for r in remove_repeats(documents(texts)).collect()}
+    for partitions in (1, 3):
+        twice = documents(texts).union(documents(texts)).repartition(partitions)
+        rows = remove_repeats(twice).collect()
+        assert len(rows) == 6 and {(r.doc_id, bytes(r.kept)) for r in rows} == set(once.items())
 
 
 def test_empty_tables(documents):
