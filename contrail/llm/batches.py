@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 ROWS = 256
 #: Bytes of text in a batch, unless a single text has more.
@@ -25,3 +26,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS, column: str = "t
             stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes of the session's Arrow batches; they lie outside the executors' heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SIZE // 2))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import language_id, mixing, similarity_join, suffix_dedup, tokenize
+from contrail.llm.batches import bound_batches
 from contrail.llm.queries import VOCABULARY
 from contrail.session import workspace
 from contrail.sources.tables import table_path
@@ -27,6 +28,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     that don't take the language found.  Documents without an id get one that
     follows from their content, above 2**62, so that later stages can tell them apart.
     """
+    bound_batches(spark)
     found = language_id.identify_language(docs, language_id.learn_profiles(docs), carry=tuple(COLUMNS[1:]))
     content = F.shiftrightunsigned(F.xxhash64("text", "lang", "source"), 2)
     return (
@@ -39,6 +41,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents, keep the one with the smallest id; of repeated rows, keep one."""
+    bound_batches(spark)
     groups = similarity_join.similarity_components(docs)
     others = groups.where("component_id <> doc_id").select("doc_id")
     # Texts are dealt once, by id, for both steps.
@@ -47,6 +50,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier; drop documents of which nothing is left."""
+    bound_batches(spark)
     left = suffix_dedup.remove_repeats(docs, carry=("lang", "source"))
     # A cut inside a character leaves an incomplete one, which goes too.
     valid = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
@@ -72,6 +76,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed as 32-bit integers, and the bytes that they decode to."""
+    bound_batches(spark)
     folder = os.path.abspath(os.environ["TOKENIZER_DIR"])
     ranks = tokenize.read_ranks(spark, f"file://{folder}/{VOCABULARY}")
     decoded = tokenize.decode(tokenize.encode(docs, ranks), ranks)
