@@ -7,7 +7,7 @@ one aggregate; accuracy is their share of correct rows and F1 of class 1 is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import qcol
@@ -56,6 +56,29 @@ def predicted_class(p: str = "p_satisfied", threshold: float = 0.5):
     return F.when(F.col(p).isNotNull(), (F.col(p) > F.lit(threshold)).cast("int"))
 
 
+def quality(metric: str, y: Column, prediction: Column) -> Column:
+    """An aggregate that is larger for better predictions: F1 of class 1, accuracy, or a negated error.
+
+    Rows without a label don't count.  The median of absolute errors is approximate.
+    """
+    error = prediction - y
+    if metric == "accuracy":
+        return F.avg((prediction == y).cast("double"))
+    if metric == "f1":
+        hits = 2 * F.count_if((prediction == 1) & (y == 1))
+        wrong = F.count_if((prediction != y) & y.isNotNull())
+        return F.coalesce(F.try_divide(hits.cast("double"), hits + wrong), F.lit(0.0))
+    errors = {
+        "root_mean_squared_error": F.sqrt(F.avg(error * error)),
+        "mean_squared_error": F.avg(error * error),
+        "mean_absolute_error": F.avg(F.abs(error)),
+        "median_absolute_error": F.percentile_approx(F.abs(error), 0.5, F.lit(10_000)),
+    }
+    if metric not in errors:
+        raise ValueError(f"unknown metric {metric!r}; known are f1, accuracy, {', '.join(errors)}")
+    return -errors[metric]
+
+
 def regression_errors(df: DataFrame, target: str, prediction: str) -> DataFrame:
     """rows, rmse, mae, mse and exact median absolute error over rows where both are present."""
     spark = df.sparkSession

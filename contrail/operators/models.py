@@ -1,10 +1,11 @@
-"""Classifiers on MLlib: feature coding, fitting, bagging and scoring.
+"""Models on MLlib: feature coding, fitting, bagging and scoring.
 
 A fitted model is a ``Bundle`` of one or more Spark ``PipelineModel``
 members with weights; its class-1 probability is the weighted mean of the
 members' probabilities and its class is 1 when that exceeds 0.5.  A single
 model has one member, a k-fold bag has k equally weighted members, and a
-blend has the members of several models with selection weights.
+blend has the members of several models with selection weights.  Models of a
+label with several classes average the probabilities of all classes, those of a numeric label its predicted values.
 
 Every member pipeline starts with stages that code
 each categorical column with the training dictionary (unseen values -1,
@@ -22,10 +23,12 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail import presets
 from contrail.functions import qcol, seeded_hash
@@ -34,13 +37,21 @@ from contrail.operators.quantiles import exact_quantiles
 
 LABEL_COL = "_label"
 FEATURES_COL = "_features"
+#: A numeric label with more different values, or with fractions, is a quantity and not a class.
+MOST_NUMERIC_CLASSES = 20
+#: Trees and regressions keep statistics for every class.
+MOST_CLASSES = 1000
 
 
 @dataclass
 class FeatureSpec:
+    """What a model reads and predicts; ``classes`` are the label's values by code, unless it is coded as 0 and 1."""
+
     categorical: list[str] = field(default_factory=lambda: list(presets.CATEGORICAL_FEATURES))
     numeric: list[str] = field(default_factory=lambda: list(presets.NUMERIC_FEATURES))
     label: str = presets.LABEL
+    problem_type: str = "binary"
+    classes: list[str] = field(default_factory=list)
 
     @property
     def features(self) -> list[str]:
@@ -48,6 +59,32 @@ class FeatureSpec:
             c for c in self.categorical + self.numeric if c not in presets.FEATURES]
 
 
+def infer_spec(train: DataFrame, label: str, features: list[str]) -> FeatureSpec:
+    """Features by type and the kind of problem that the label's values pose.
+
+    Text is classified, numbers only if they are few and whole.  Two classes make
+    a binary problem, more a multiclass one; other numbers are a regression.
+    """
+    def is_text(column: str) -> bool:
+        return isinstance(train.schema[column].dataType, (T.StringType, T.BooleanType))
+
+    spec = FeatureSpec([c for c in features if is_text(c)], [c for c in features if not is_text(c)], label)
+    most = MOST_CLASSES if is_text(label) else MOST_NUMERIC_CLASSES
+    known = train.where(qcol(label).isNotNull()).select(qcol(label).alias("value"))
+    values = sorted(r["value"] for r in known.distinct().limit(most + 1).collect())
+    if not is_text(label) and (len(values) > most or any(v != int(v) for v in values if v == v)):
+        spec.problem_type = "regression"
+        return spec
+    if not 2 <= len(values) <= most:
+        raise ValueError(f"{label} has {'more than ' * (len(values) > most)}{min(len(values), most)} classes")
+    spec.problem_type = "binary" if len(values) == 2 else "multiclass"
+    if values != [0, 1]:
+        spec.classes = [r["text"] for r in train.sparkSession.createDataFrame(
+            [(v,) for v in values], T.StructType([T.StructField("value", train.schema[label].dataType)])
+        ).select("value", F.col("value").cast("string").alias("text")).orderBy("value").collect()]
+    return spec
+
+
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -98,6 +135,43 @@ def boosted_trees(iterations: int = 30, depth: int = 5, seed: int = presets.FORE
                          cacheNodeIds=True, maxMemoryInMB=1024)
 
 
+def forest_regressor(trees: int = 30, depth: int = 8, seed: int = presets.FOREST_SEED, bootstrap: bool = True) -> RandomForestRegressor:
+    return RandomForestRegressor(featuresCol=FEATURES_COL, labelCol=LABEL_COL, numTrees=trees, maxDepth=depth,
+                                 minInstancesPerNode=3, seed=seed, bootstrap=bootstrap, featureSubsetStrategy="onethird",
+                                 cacheNodeIds=True, maxMemoryInMB=1024)
+
+
+def boosted_regressor(iterations: int = 20, depth: int = 4, seed: int = presets.FOREST_SEED) -> GBTRegressor:
+    return GBTRegressor(featuresCol=FEATURES_COL, labelCol=LABEL_COL, maxIter=iterations, maxDepth=depth, seed=seed,
+                        cacheNodeIds=True, maxMemoryInMB=1024)
+
+
+def linear(reg: float = 0.01) -> LinearRegression:
+    return LinearRegression(featuresCol=FEATURES_COL, labelCol=LABEL_COL, regParam=reg)
+
+
+def mean_answer(spec: FeatureSpec, answers: list[Column], weights: list[float]) -> Column:
+    """The weighted mean of several models' answers to one row."""
+    total = float(sum(weights))
+
+    def mean(values: list[Column]) -> Column:
+        terms = [v * F.lit(float(w) / total) for v, w in zip(values, weights)]
+        return sum(terms[1:], terms[0])
+
+    if spec.problem_type != "multiclass":
+        return mean(answers)
+    return F.array(*[mean([F.get(a, F.lit(k)) for a in answers]) for k in range(len(spec.classes))])
+
+
+def decide(spec: FeatureSpec, answer: Column) -> Column:
+    """The label's code, or the value of a numeric label, that follows from an answer; null without one."""
+    if spec.problem_type == "regression":
+        return answer
+    if spec.problem_type == "binary":
+        return (answer > F.lit(0.5)).cast("double")
+    return (F.array_position(answer, F.array_max(answer)) - 1).cast("double")
+
+
 def logistic(reg: float = 0.01, iterations: int = 100) -> LogisticRegression:
     return LogisticRegression(featuresCol=FEATURES_COL, labelCol=LABEL_COL, regParam=reg, maxIter=iterations)
 
@@ -117,27 +191,35 @@ class Bundle:
     parts: list[str] = field(default_factory=list)   # names of blended models, if a blend
 
     def probability(self, df: DataFrame, out: str = "p_satisfied") -> DataFrame:
-        """Append the weighted mean class-1 probability of the members."""
-        total = float(sum(self.weights))
+        """Append the weighted mean answer of the members.
+
+        That is the probability of class 1, of a multiclass label the array of
+        all classes' probabilities, and of a numeric label its value.
+        """
         cur = df
         keep = list(df.columns)
         names = []
-        for i, (m, w) in enumerate(zip(self.members, self.weights)):
+        for i, m in enumerate(self.members):
             col = f"_p{i}"
             scored = m.transform(cur)
-            cur = scored.select(*[qcol(c) for c in keep + names],
-                                vector_to_array(F.col("probability"))[1].alias(col))
+            if self.spec.problem_type == "regression":
+                answer = F.col("prediction")
+            else:
+                answer = vector_to_array(F.col("probability"))
+                answer = answer[1] if self.spec.problem_type == "binary" else answer
+            cur = scored.select(*[qcol(c) for c in keep + names], answer.alias(col))
             names.append(col)
-        blend = None
-        for col, w in zip(names, self.weights):
-            term = F.col(col) * F.lit(float(w) / total)
-            blend = term if blend is None else blend + term
-        return cur.withColumn(out, blend).drop(*names)
+        return cur.withColumn(out, mean_answer(self.spec, [F.col(n) for n in names], self.weights)).drop(*names)
 
     def predict(self, df: DataFrame, out: str = "prediction", prob: str = "p_satisfied") -> DataFrame:
-        """Append the probability and the predicted class (int, 1 when above 0.5)."""
+        """Append the answer and the predicted label: 0 or 1 (1 when above 0.5), the class's text, or the value."""
         scored = self.probability(df, prob)
-        return scored.withColumn(out, (F.col(prob) > F.lit(0.5)).cast("int"))
+        found = decide(self.spec, F.col(prob))
+        if self.spec.classes:
+            found = F.get(F.array(*[F.lit(c) for c in self.spec.classes]), found.cast("int"))
+        elif self.spec.problem_type == "binary":
+            found = found.cast("int")
+        return scored.withColumn(out, found)
 
 
 def training_fills(train: DataFrame, spec: FeatureSpec) -> dict[str, float]:
@@ -152,8 +234,20 @@ def _pipeline(spec: FeatureSpec, codes, fills, estimator) -> Pipeline:
     return Pipeline(stages=[*coding_stages(spec, codes, fills), assembler, estimator])
 
 
+def label_value(spec: FeatureSpec) -> Column:
+    """The label as a number: its code, or its value; null if it is missing or no known class."""
+    if not spec.classes:
+        return qcol(spec.label).cast("double")
+    place = F.array_position(F.array(*[F.lit(c) for c in spec.classes]), qcol(spec.label).cast("string"))
+    return F.when(place > 0, place - 1).cast("double")
+
+
 def with_label(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return df.withColumn(LABEL_COL, qcol(spec.label).cast("double"))
+    if not spec.classes:
+        return df.withColumn(LABEL_COL, label_value(spec))
+    # Names all classes, so that a model knows those missing from its fold.
+    known = {"ml_attr": {"type": "nominal", "name": LABEL_COL, "vals": spec.classes}}
+    return df.withColumn(LABEL_COL, label_value(spec)).withMetadata(LABEL_COL, known)
 
 
 @dataclass
@@ -173,7 +267,7 @@ def fit_model(train: DataFrame, estimator, name: str, model_type: str, spec: Fea
     start = time.monotonic()
     model = _pipeline(spec, codes, fills, estimator).fit(with_label(train, spec))
     elapsed = time.monotonic() - start
-    return FitResult(Bundle(name, model_type, spec, [model], [1.0], codes, eval_metric=eval_metric), elapsed)
+    return FitResult(Bundle(name, model_type, spec, [model], [1.0], codes, spec.problem_type, eval_metric), elapsed)
 
 
 def fold_of(id_column: str, k: int, seed: int):
@@ -186,7 +280,7 @@ def fit_bagged(train: DataFrame, make_estimator, name: str, model_type: str, k:
                ) -> tuple[FitResult, DataFrame]:
     """k-fold bag: member j is fitted on rows outside fold j and scores fold j.
 
-    Returns the bag and a (ID, fold, p_oof) table of out-of-fold probabilities.
+    Returns the bag and a (ID, fold, p_oof) table of out-of-fold answers.
     The dictionary and medians come from the whole train table so that all
     members code features alike.
     """
@@ -210,5 +304,5 @@ def fit_bagged(train: DataFrame, make_estimator, name: str, model_type: str, k:
         oof = oof.checkpoint(eager=True)
     finally:
         folded.unpersist()
-    bag = Bundle(name, model_type, spec, members, [1.0] * k, codes, eval_metric=eval_metric)
+    bag = Bundle(name, model_type, spec, members, [1.0] * k, codes, spec.problem_type, eval_metric)
     return FitResult(bag, seconds), oof

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from contrail import presets
 from contrail.functions import qcol
 from contrail.operators import prepare, split
+from contrail.operators.near_copies import near_copies
 from contrail.session import materialize, workspace
 from contrail.sources import files
 from contrail.sources.tables import read_table
@@ -239,6 +240,23 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.drop_incomplete(read_table(spark, data_dir, "synthetic_passengers"))
 
 
+def survey_dedup_by_content(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Responses that repeat another one's answers under a new id, with at most one rating changed.
+
+    How many there are is logged and written as a JSON report.
+    """
+    survey = read_survey(spark, data_dir)
+    code = prepare.label_code(qcol(presets.LABEL))
+    # Spellings of one class are equal; other text stays apart from them.
+    label = F.when(code.isNotNull(), F.concat(F.lit("class "), code)).otherwise(F.concat(F.lit("text "), qcol(presets.LABEL)))
+    found = near_copies(survey.withColumn(presets.LABEL, label), presets.ID, presets.RATING_COLUMNS)
+    found = materialize(found.select(F.col("id").alias(presets.ID), "repeats_id", F.col("changed").alias("changed_rating")))
+    count = found.agg(F.count("*").alias("ids"), F.count("changed_rating").alias("with_changed_rating"))
+    log.info("responses that repeat another under a new id: %d", count.first()["ids"])
+    files.write_json_report(count, job_dir(spark, data_dir, "reports", work_dir) + "/repeated_responses")
+    return found
+
+
 def survey_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of raw survey checks: repeats, repeated ids, missing delays, label spellings.
 

@@ -118,7 +118,7 @@ def weighted_ensemble(spark: SparkSession, data_dir: str, rounds: int = 25) -> D
         blend = ensemble.greedy_blend(complete, sorted(names), "label", rounds)
     finally:
         complete.unpersist()
-    rows = [(n, names[n], w, blend.f1, blend.rounds_kept) for n, w in blend.weights.items()]
+    rows = [(n, names[n], w, blend.score, blend.rounds_kept) for n, w in blend.weights.items()]
     return spark.createDataFrame(rows, "model string, model_version_id bigint, weight double, "
                                        "blend_f1 double, rounds_kept int")
 

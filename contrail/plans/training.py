@@ -1,4 +1,4 @@
-"""Training jobs: the baseline forest, its evaluation, k-fold bags and the model search.
+"""Training jobs: the baseline forest, its evaluation and k-fold bags.
 
 All jobs read the stored split parts of the data-processing job and write
 models, reports and run-table rows under the job folder of the data
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from contrail import presets
 from contrail.functions import qcol
-from contrail.operators import ensemble, metrics, models
+from contrail.operators import metrics, models
+from contrail.operators.permute import with_donors
 from contrail.plans.data_processing import PreparedSurvey, job_dir, prepare_survey
 from contrail.sources import files, model_store, run_table
 
@@ -114,7 +114,7 @@ def train_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def train_baseline_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save the baseline forest; one row with its path, train size and validation accuracy."""
-    t = train_baseline(spark, data_dir, work_dir)
+    t = train_baseline(spark, data_dir, work_dir, reuse=False)
     return spark.createDataFrame([(t.model_path, t.train_rows, len(t.bundle.spec.features), t.validation_accuracy)],
                                  "model_path string, train_rows bigint, n_features int, validation_accuracy double")
 
@@ -136,7 +136,7 @@ def evaluate_saved(spark: SparkSession, model_path: str, validation: DataFrame,
 
 def evaluate_baseline_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validation rows, accuracy and F1 of class 1 of the saved baseline forest."""
-    t = train_baseline(spark, data_dir, work_dir, measure=False)
+    t = train_baseline(spark, data_dir, work_dir, reuse=False, measure=False)
     ws = training_workspace(spark, data_dir, work_dir)
     r = evaluate_saved(spark, t.model_path, t.prepared.part(spark, "validation"), ws)
     return spark.createDataFrame([(r["rows"], r["accuracy"], r["f1"])], "rows bigint, accuracy double, f1 double")
@@ -154,6 +154,31 @@ def predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     return bundle.predict(t.prepared.part(spark, "validation")).select(presets.ID, "prediction")
 
 
+def importance_by_permutation(bundle: models.Bundle, rows: DataFrame, seed: int = presets.FOREST_SEED) -> DataFrame:
+    """Per feature, F1 before and after its values are dealt anew among the rows, and the loss.
+
+    All variants of a row are scored in one pass.
+    """
+    features = bundle.spec.features
+    dealt = with_donors(rows, presets.ID, features, seed)
+    variants = [F.struct(F.lit(changed).cast("string").alias("changed"),
+                         *[(F.col("donor").getField(f) if f == changed else qcol(f)).alias(f) for f in features])
+                for changed in (None, *features)]
+    each = dealt.select(qcol(bundle.spec.label).alias("label"), F.explode(F.array(*variants)).alias("v")).select("label", "v.*")
+    scored = metrics.accuracy_and_f1(bundle.predict(each), ["changed"])
+    f1 = {r["changed"]: float(r["f1"]) for r in scored.collect()}
+    lost = sorted(((f1.get(None, 0.0) - f1.get(f, 0.0), f) for f in features), key=lambda x: (-x[0], x[1]))
+    return rows.sparkSession.createDataFrame(
+        [(f, f1.get(None, 0.0), f1.get(f, 0.0), loss, rank) for rank, (loss, f) in enumerate(lost, start=1)],
+        "feature string, f1 double, f1_shuffled double, importance double, rank int")
+
+
+def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How much F1 the baseline forest loses on validation rows when one feature's values are shuffled."""
+    t = train_baseline(spark, data_dir, work_dir, measure=False)
+    return importance_by_permutation(t.bundle, t.prepared.part(spark, "validation"))
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save the baseline forest (replacing), reload it, and predict validation rows with both."""
     t = train_baseline(spark, data_dir, work_dir, measure=False)
@@ -180,163 +205,3 @@ def bagged_model(spark: SparkSession, data_dir: str, work_dir: str | None = None
                                  "bagged_forest", k, seed)
     model_store.save_bundle(spark, fit.bundle, f"{ws.models}/forest_gini_bag", replace=True)
     return oof.select(presets.ID, "fold", "p_oof")
-
-
-# --- model search ----------------------------------------------------------------------------
-
-
-def search_candidates(seed: int = 42) -> list[tuple[str, str, object]]:
-    """(name, type, estimator factory) of the searched model families, in fit order."""
-    return [
-        ("forest_gini", "forest", lambda j: models.forest(30, 8, 5, seed + j, "gini")),
-        ("logreg_l2", "logreg", lambda j: models.logistic(0.01, 50)),
-        ("forest_entropy", "forest", lambda j: models.forest(30, 8, 5, seed + j, "entropy")),
-        ("forest_nobootstrap", "forest", lambda j: models.forest(30, 8, 5, seed + j, "gini", bootstrap=False)),
-        ("gbt_depth4", "gbt", lambda j: models.boosted_trees(20, 4, seed + j)),
-    ]
-
-
-@dataclass
-class SearchResult:
-    leaderboard: DataFrame
-    best_model: str
-    best_f1: float
-    n_models: int
-    presets: str
-    time_limit: int
-    models_dir: str
-
-
-def _f1_of(scored: DataFrame, label: str, prob: str) -> float:
-    row = metrics.confusion(scored.withColumn("prediction", (F.col(prob) > 0.5).cast("int"))
-                            .withColumn("_all", F.lit(1)), ["_all"], label=label).first()
-    if row is None:
-        return 0.0
-    d = 2 * row["tp"] + row["fp"] + row["fn"]
-    return 0.0 if d == 0 else 2 * row["tp"] / d
-
-
-def run_search(spark: SparkSession, prepared: PreparedSurvey, ws: Workspace, preset: str = presets.SEARCH_PRESETS,
-               time_limit: int = presets.SEARCH_TIME_LIMIT, clear: bool = True, k: int = 5, seed: int = 42,
-               blend_rounds: int = 25) -> SearchResult:
-    """Fit the candidate families within the time budget, score them on validation rows, keep the best.
-
-    ``good_quality`` bags every family k-fold and selects blend weights on
-    out-of-fold probabilities; ``medium_quality`` fits each family once and
-    uses an internal 10% holdout of the train part.  The budget is checked
-    between fits, and at least one model is always fitted.  Clearing starts
-    a new model generation folder; earlier generations are left untouched.
-    """
-    label = presets.LABEL
-    generation = uuid.uuid4().hex[:12] if clear else "current"
-    models_dir = f"{ws.models}/search/{generation}"
-    train = prepared.part(spark, "train").persist(StorageLevel.MEMORY_AND_DISK)
-    validation = prepared.part(spark, "validation").persist(StorageLevel.MEMORY_AND_DISK)
-    start = time.monotonic()
-    fitted = []   # (name, type, bundle, internal probabilities (ID, p), fit seconds)
-    try:
-        bagging = preset == "good_quality"
-        if not bagging:
-            holdout = models.fold_of(presets.ID, 10, seed) == 0
-            inner, internal = train.where(~holdout), train.where(holdout)
-        for name, mtype, make in search_candidates(seed):
-            if fitted and time.monotonic() - start > time_limit:
-                log.info("time budget reached after %d models", len(fitted))
-                break
-            if bagging:
-                fit, oof = models.fit_bagged(train, make, f"{name}_bag", f"bagged_{mtype}", k, seed)
-                internal_p = oof.select(presets.ID, F.col("p_oof").alias("p"))
-            else:
-                fit = models.fit_model(inner, make(0), name, mtype)
-                internal_p = fit.bundle.probability(internal.select(presets.ID, *fit.bundle.spec.features), "p") \
-                    .select(presets.ID, "p").checkpoint(eager=True)
-            fitted.append((fit.bundle.name, fit.bundle.model_type, fit.bundle, internal_p, fit.fit_seconds))
-        labels = train.select(presets.ID, F.col(label).alias("label"))
-        rows = []
-        for name, mtype, bundle, internal_p, seconds in fitted:
-            score_val = _f1_of(internal_p.join(labels, presets.ID), "label", "p")
-            t0 = time.monotonic()
-            scored = bundle.probability(validation, "p").select(presets.ID, "p", F.col(label).alias("label"))
-            score_test = _f1_of(scored, "label", "p")
-            rows.append((name, mtype, bundle, score_val, score_test, time.monotonic() - t0, seconds))
-        # Weighted blend of the fitted families, weights chosen on internal probabilities.
-        if len(fitted) > 1:
-            names = sorted(f[0] for f in fitted)
-            wide = labels
-            for name, _, _, internal_p, _ in fitted:
-                wide = wide.join(internal_p.withColumnRenamed("p", name), presets.ID)
-            wide = wide.checkpoint(eager=True)
-            blend = ensemble.greedy_blend(wide, names, "label", blend_rounds)
-            by_name = {f[0]: f[2] for f in fitted}
-            members, weights, parts = [], [], []
-            for n, w in blend.weights.items():
-                b = by_name[n]
-                members += b.members
-                weights += [w / len(b.members)] * len(b.members)
-                parts.append(n)
-            first = by_name[parts[0]]
-            blended = models.Bundle("blend_l2", "weighted_ensemble", first.spec, members, weights, first.codes,
-                                    eval_metric="f1", parts=parts)
-            t0 = time.monotonic()
-            scored = blended.probability(validation, "p").select(presets.ID, "p", F.col(label).alias("label"))
-            rows.append(("blend_l2", "weighted_ensemble", blended, blend.f1, _f1_of(scored, "label", "p"),
-                         time.monotonic() - t0, 0.0))
-    finally:
-        train.unpersist()
-        validation.unpersist()
-    # Save every model and a manifest naming the served (best validation F1) one.
-    ranked = sorted(rows, key=lambda r: (-r[4], r[0]))
-    best = ranked[0]
-    board = []
-    for rank, (name, mtype, bundle, score_val, score_test, pred_time, fit_time) in enumerate(ranked, start=1):
-        bundle.eval_metric = "f1"
-        path = f"{models_dir}/{name}"
-        model_store.save_bundle(spark, bundle, path, replace=True)
-        board.append((rank, name, mtype, path, float(score_test), float(score_val), float(pred_time),
-                      float(fit_time), name == best[0]))
-    leaderboard = spark.createDataFrame(
-        board, "rank int, model string, model_type string, model_path string, score_test double, "
-               "score_val double, pred_time_val double, fit_time double, served boolean")
-    files.write_parquet(leaderboard, f"{models_dir}/leaderboard")
-    spark.createDataFrame([(best[0], f"{models_dir}/{best[0]}", generation)],
-                          "served_model string, model_path string, generation string").coalesce(1) \
-        .write.mode("overwrite").json(f"{ws.models}/search/served")
-    return SearchResult(leaderboard, best[0], float(best[4]), len(board), preset, time_limit, models_dir)
-
-
-def model_search_run(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                     preset: str = presets.SEARCH_PRESETS, time_limit: int = presets.SEARCH_TIME_LIMIT,
-                     clear: bool = True) -> DataFrame:
-    """Search model families on the train part, rank on validation rows, keep and report the best."""
-    prepared = prepare_survey(spark, data_dir, work_dir)
-    ws = training_workspace(spark, data_dir, work_dir)
-    result = run_search(spark, prepared, ws, preset, time_limit, clear)
-    summary = spark.createDataFrame([(result.best_model, result.best_f1, result.n_models, preset, time_limit)],
-                                    "best_model string, f1 double, n_models_trained bigint, presets string, "
-                                    "time_limit bigint")
-    files.write_json_report(summary, f"{ws.reports}/search_summary")
-    board = result.leaderboard.collect()
-    rows = run_table.run_rows(
-        spark, f"r{uuid.uuid4().hex[:12]}", f"automl-{preset}-{time_limit}s", "automl",
-        dt.datetime.now(dt.timezone.utc), ["automl", "search"],
-        {"model_type": "search", "presets": preset, "time_limit": time_limit, "eval_metric": "f1",
-         "best_model": result.best_model},
-        {"f1": result.best_f1, "n_models_trained": float(result.n_models)},
-        [(r["model"], m, r[m]) for r in board for m in ("score_val", "fit_time", "pred_time_val")])
-    run_table.append_run(ws.runs, rows)
-    return summary
-
-
-def full_training_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The default training run, then the model search on the same stored parts; both F1 values."""
-    baseline = default_training_run(spark, data_dir, work_dir).first()
-    search = model_search_run(spark, data_dir, work_dir).first()
-    return spark.createDataFrame(
-        [("baseline", BASELINE_NAME, "f1", float(baseline["f1"])),
-         ("search", search["best_model"], "f1", float(search["f1"]))],
-        "job string, model string, metric string, value double")
-
-
-def model_search_medium_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The medium_quality search: one fit per family, internal 10% holdout, 120 s budget."""
-    return model_search_run(spark, data_dir, work_dir, preset="medium_quality", time_limit=120)

@@ -28,7 +28,7 @@ from contrail.sources.files import read_newest
 MANIFEST_SCHEMA = ("name string, model_type string, problem_type string, label string, eval_metric string, "
                    "features array<string>, categorical array<string>, numeric array<string>, "
                    "weights array<double>, parts array<string>, version string, saved_at timestamp, "
-                   "fingerprint string, info string")
+                   "fingerprint string, info string, classes array<string>")
 
 
 class ModelExistsError(FileExistsError):
@@ -54,7 +54,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str, replace: bool =
     manifest = [(bundle.name, bundle.model_type, bundle.problem_type, bundle.spec.label, bundle.eval_metric,
                  bundle.spec.features, bundle.spec.categorical, bundle.spec.numeric,
                  [float(w) for w in bundle.weights], list(bundle.parts), version,
-                 dt.datetime.now(dt.timezone.utc), fingerprint, json.dumps(info or {}, sort_keys=True))]
+                 dt.datetime.now(dt.timezone.utc), fingerprint, json.dumps(info or {}, sort_keys=True), list(bundle.spec.classes))]
     spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.json(f"{path}/manifests/{uuid.uuid4().hex}")
     return version
 
@@ -68,7 +68,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle | None:
     codes: dict[str, dict[str, int]] = {}
     for r in spark.read.parquet(f"{m['version']}/dictionary").collect():
         codes.setdefault(r["column"], {})[r["value"]] = int(r["code"])
-    spec = FeatureSpec(list(m["categorical"]), list(m["numeric"]), m["label"])
+    spec = FeatureSpec(list(m["categorical"]), list(m["numeric"]), m["label"], m["problem_type"], list(m["classes"] or []))
     return Bundle(m["name"], m["model_type"], spec, members, list(m["weights"]), codes,
                   problem_type=m["problem_type"], eval_metric=m["eval_metric"], parts=list(m["parts"] or []))
 

@@ -73,6 +73,6 @@ def test_greedy_blend_matches_brute_force(spark):
     wide = spark.createDataFrame(rows, "label int, " + ", ".join(f"{m} double" for m in names))
     blend = ensemble.greedy_blend(wide, names, "label", rounds=6)
     (f1, kept), weights = _brute_blend(probs, labels, names, 6)
-    assert abs(blend.f1 - f1) < 1e-12 and blend.rounds_kept == kept
+    assert abs(blend.score - f1) < 1e-12 and blend.rounds_kept == kept
     assert {k: round(v, 9) for k, v in blend.weights.items()} == {k: round(v, 9) for k, v in weights.items()}
     assert list(itertools.islice(blend.weights, 3))

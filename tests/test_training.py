@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail import presets
-from contrail.plans import data_processing, training
+from contrail.plans import data_processing, search, training
 from contrail.sources import model_store
 
 
@@ -35,7 +35,7 @@ def test_baseline_forest_beats_majority_and_reloads(spark, prepared):
 def test_search_serves_a_reloadable_model_with_the_reported_f1(spark, prepared):
     data_dir, work, prep = prepared
     ws = training.training_workspace(spark, data_dir, work)
-    result = training.run_search(spark, prep, ws, preset="medium_quality", time_limit=120)
+    result = search.run_search(spark, prep, ws, preset="medium_quality", time_limit=120)
     board = result.leaderboard.collect()
     assert len(board) == result.n_models >= 2
     assert [r["rank"] for r in board] == list(range(1, len(board) + 1))
@@ -44,7 +44,35 @@ def test_search_serves_a_reloadable_model_with_the_reported_f1(spark, prepared):
     bundle = model_store.load_bundle(spark, best["model_path"])
     validation = prep.part(spark, "validation")
     f1 = training.validation_metrics(bundle, validation)["f1"]
-    assert f1 == pytest.approx(result.best_f1)
+    assert f1 == pytest.approx(result.best_score)
     majority_f1, _ = _majority_f1_and_share(validation)
-    assert result.best_f1 > majority_f1
+    assert result.best_score > majority_f1
     assert validation.where(F.col(presets.LABEL).isNull()).count() == 0
+
+
+@pytest.mark.parametrize("run, kind, column", [
+    (search.delay_model_search, "regression", "error"), (search.travel_class_search, "multiclass", "accuracy")])
+def test_searches_of_other_labels_report_what_the_saved_models_predict(spark, prepared, run, kind, column):
+    data_dir, work, _ = prepared
+    board = run(spark, data_dir, work, preset="medium_quality", time_limit=120).collect()
+    assert [r["rank"] for r in board] == list(range(1, len(board) + 1)) and len(board) >= 2
+    assert [r["served"] for r in board] == [True] + [False] * (len(board) - 1)
+    assert {r["problem_type"] for r in board} == {kind}
+    label = presets.ARRIVAL_DELAY_LOG if kind == "regression" else "travel_class"
+    prep = data_processing.prepare_survey(spark, data_dir, work)
+    train, validation = (prep.part(spark, p).toPandas()[label] for p in ("train", "validation"))
+    folder = spark.read.json(f"{work}/training/models/search/{label}/served").first()["model_path"].rsplit("/", 1)[0]
+    for r in board:
+        bundle = model_store.load_bundle(spark, f"{folder}/{r['model']}")
+        found = bundle.predict(prep.part(spark, "validation")).select(label, "prediction").toPandas()
+        assert len(found) == r["rows"] == len(validation)
+        if kind == "regression":
+            again = ((found[label] - found["prediction"]) ** 2).mean() ** 0.5
+        else:
+            again = (found[label] == found["prediction"]).mean()
+            assert r["classes"] == sorted(train.unique()) and set(found["prediction"]) <= set(r["classes"])
+        assert r[column] == pytest.approx(again)
+    if kind == "regression":
+        assert board[0]["error"] < ((validation - train.mean()) ** 2).mean() ** 0.5
+    else:
+        assert board[0]["accuracy"] > (validation == train.mode()[0]).mean()
