@@ -15,6 +15,7 @@ chains them in the order the training data needs:
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 
 from contrail import presets
 from contrail.functions import is_missing, is_numeric_type, missing_to_null, qcol, strip_unicode_space
+from contrail.operators.quantiles import exact_quantiles
+from contrail.session import workspace
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +33,12 @@ COPIES = "_copies"
 
 
 class UnexpectedLabelsError(ValueError):
-    """Raised when label values do not map to a class."""
+    """Raised when label values do not map to a class; ``path`` is a table (value, n) of all of them."""
 
-    def __init__(self, column: str, values: list, more: bool):
-        shown = ", ".join(repr(v) for v in values) + (", ..." if more else "")
-        super().__init__(f"column {column!r} has values that map to no class: {shown}")
-        self.values = values
+    def __init__(self, column: str, count: int, path: str, examples: list):
+        shown = ", ".join(repr(v) for v in examples)
+        super().__init__(f"column {column!r} has {count} values that map to no class, all listed in {path}; the commonest: {shown}")
+        self.path = path
 
 
 class MissingColumnError(KeyError):
@@ -129,17 +132,15 @@ def unexpected_labels(df: DataFrame, column: str = presets.LABEL) -> DataFrame:
     )
 
 
-def check_labels(df: DataFrame, column: str = presets.LABEL, strict: bool = True, shown: int = 20) -> DataFrame:
-    """Return the unexpected label values; in strict mode raise if there are any.
-
-    Only a bounded list of values reaches the driver for the error message.
-    """
+def check_labels(df: DataFrame, column: str = presets.LABEL, strict: bool = True, examples: int = 20) -> DataFrame:
+    """Return the unexpected label values; in strict mode store them all and raise if there are any."""
     bad = unexpected_labels(df, column)
-    if strict:
-        head = bad.orderBy(F.col("n").desc(), F.col("value")).limit(shown + 1).collect()
-        if head:
-            values = [r["value"] for r in head[:shown]]
-            raise UnexpectedLabelsError(column, values, more=len(head) > shown)
+    if strict and bad.head(1):
+        path = workspace(df.sparkSession, "unexpected_labels", uuid.uuid4().hex)
+        bad.write.parquet(path)
+        stored = df.sparkSession.read.parquet(path)
+        common = stored.orderBy(F.desc("n"), "value").limit(examples).collect()
+        raise UnexpectedLabelsError(column, stored.count(), path, [r["value"] for r in common])
     return bad
 
 
@@ -149,12 +150,9 @@ def check_labels(df: DataFrame, column: str = presets.LABEL, strict: bool = True
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median of the non-missing values (mean of the two middle values when even).
 
-    Spark's ``median`` keeps a per-partition map of value counts and merges
-    them, so memory follows the number of distinct values, not of rows.
+    Distinct values are sorted in parts, so no task holds them all.
     """
-    dtype = df.schema[column].dataType
-    value = df.select(missing_to_null(column, dtype).alias("v")).agg(F.median("v")).first()[0]
-    return None if value is None else float(value)
+    return exact_quantiles(df, [column], [0.5]).get((column, 0.5))
 
 
 def impute_median(df: DataFrame, column: str = presets.ARRIVAL_DELAY, median: float | None = None,
@@ -228,9 +226,8 @@ def clean(raw: DataFrame, keep_id: bool = True, strict_labels: bool = True,
 
     ``keep_id`` keeps the source row's id as identity for later joins and
     splits; it is never a model feature.  ``persist`` (optional) is applied to
-    the deduplicated table, which is read twice: once by a single aggregate
-    that yields every figure the job reports (repeats removed, unmapped
-    labels, missing delays, the median), and once to produce the output.
+    the deduplicated table, which is read for the figures that the job reports (repeats removed,
+    unmapped labels, missing delays), for the median, and to produce the output.
     """
     copies = count_copies(raw)
     if persist is not None:
@@ -243,10 +240,7 @@ def clean(raw: DataFrame, keep_id: bool = True, strict_labels: bool = True,
     ]
     if has_arrival:
         dtype = copies.schema[arrival].dataType
-        figures += [
-            F.count_if(is_missing(arrival, dtype)).alias("missing"),
-            F.median(missing_to_null(arrival, dtype)).alias("median"),
-        ]
+        figures.append(F.count_if(is_missing(arrival, dtype)).alias("missing"))
     stats = copies.agg(*figures).first()
     removed = int(stats["removed"] or 0)
     log.info("removed %d repeated rows", removed)
@@ -259,7 +253,7 @@ def clean(raw: DataFrame, keep_id: bool = True, strict_labels: bool = True,
     filled_count, median = 0, None
     if has_arrival:
         filled_count = int(stats["missing"])
-        median = None if stats["median"] is None else float(stats["median"])
+        median = exact_median(copies, arrival)
         log.info("filled %d missing %s with median %s", filled_count, arrival, median)
         dtype = table.schema[arrival].dataType
         value = missing_to_null(arrival, dtype)

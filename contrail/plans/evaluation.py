@@ -19,8 +19,10 @@ SUMMARY_SCHEMA = ("best_model string, f1 double, f1_validation double, n_models_
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame | None:
     try:
         return read_table(spark, data_dir, "model_catalog")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if files.is_missing(error):
+            return None
+        raise
 
 
 def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,22 +255,20 @@ def _run_values(metrics: list[str], per_model: bool, jobs: list[str]) -> str:
                                   model_col="model," if per_model else "")
 
 
-_RUN_ATTRS_SQL = ("SELECT run_id, min(run_name) AS run_name, min(job_type) AS job_type, min(started_at) AS started_at "
-                  "FROM run_log WHERE job_type IN ({jobs}) GROUP BY run_id")
+_F1_ROWS_SQL = """
+SELECT run_id, run_name, job_type, started_at, value AS f1 FROM run_log
+WHERE job_type IN ('baseline', 'automl') AND model IS NULL AND metric = 'f1' AND value IS NOT NULL AND NOT isnan(value)
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC NULLS LAST, value DESC, started_at DESC, run_name, job_type) = 1
+"""
 
 COMPARE_RUNS_SQL = f"""
-WITH v AS ({_run_values(['f1', 'accuracy'], False, ['baseline', 'automl'])}),
-w AS (SELECT run_id, max(value) FILTER (WHERE metric = 'f1') AS f1,
-             max(value) FILTER (WHERE metric = 'accuracy') AS accuracy FROM v GROUP BY run_id),
-r AS (SELECT a.*, w.f1, w.accuracy FROM ({_RUN_ATTRS_SQL.format(jobs="'baseline', 'automl'")}) a JOIN w USING (run_id)
-      WHERE w.f1 IS NOT NULL)
-SELECT run_id, run_name, job_type, started_at, f1, accuracy,
-       CAST(rank() OVER (ORDER BY f1 DESC) AS INTEGER) AS rank FROM r
+SELECT r.*, v.value AS accuracy, CAST(rank() OVER (ORDER BY f1 DESC) AS INTEGER) AS rank
+FROM ({_F1_ROWS_SQL}) r LEFT JOIN ({_run_values(['accuracy'], False, ['baseline', 'automl'])}) v USING (run_id)
 """
 
 LEADERBOARD_HISTORY_SQL = f"""
 WITH v AS ({_run_values(['score_val', 'fit_time', 'pred_time_val'], True, ['automl'])}),
-a AS ({_RUN_ATTRS_SQL.format(jobs="'automl'")}),
+a AS (SELECT run_id, min(run_name) AS run_name FROM run_log WHERE job_type = 'automl' GROUP BY run_id),
 w AS (SELECT run_id, model, max(value) FILTER (WHERE metric = 'score_val') AS score_val,
              max(value) FILTER (WHERE metric = 'fit_time') AS fit_time,
              max(value) FILTER (WHERE metric = 'pred_time_val') AS pred_time_val
@@ -281,8 +281,8 @@ FROM w JOIN a USING (run_id)
 SEARCH_EXPERIMENT_TABLE_SQL = f"""
 WITH s AS (SELECT run_id, max(json_extract_string(config, '$.presets')) AS presets,
                   max(TRY_CAST(json_extract_string(config, '$.time_limit') AS BIGINT)) AS time_limit
-           FROM run_log WHERE job_type = 'automl' GROUP BY run_id),
-f AS (SELECT run_id, value AS f1 FROM ({_run_values(['f1'], False, ['automl'])}) v),
+           FROM run_log GROUP BY run_id HAVING count(*) FILTER (WHERE job_type = 'automl') > 0),
+f AS ({_F1_ROWS_SQL}),
 p AS (SELECT s.*, f.f1 FROM s LEFT JOIN f USING (run_id))
 SELECT presets, time_limit, count(*) AS runs, count(f1) AS runs_with_f1, max(f1) AS best_f1, avg(f1) AS mean_f1,
        arg_min(run_id, (-f1, run_id)) FILTER (WHERE f1 IS NOT NULL) AS best_run_id

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from contrail.sources.files import is_missing
+
 log = logging.getLogger(__name__)
 
 RUN_SCHEMA = ("run_id string, run_name string, job_type string, started_at timestamp, logged_at timestamp, "
@@ -25,8 +27,10 @@ RUN_SCHEMA = ("run_id string, run_name string, job_type string, started_at times
 def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
 
 
 def run_rows(spark: SparkSession, run_id: str, run_name: str, job_type: str, started_at: dt.datetime,

@@ -90,3 +90,19 @@ def test_stream_scoring_equals_batch_after_restart(spark, tmp_path):
              scoring.score_requests(first, model, "m").select(*scoring.OUTPUT_COLUMNS).collect()}
     assert streamed == batch
     assert sum(1 for v in batch.values() if v[2] == "invalid") == 24
+
+
+def test_a_redelivery_many_batches_later_is_scored_once_without_state(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    import os
+    monkeypatch.setattr(jobs, "RANGE_IDS", 10)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    paths = jobs.StreamPaths(str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    for batch in range(4):
+        # Ten new requests each time, and two of the very first.
+        rows = [(i, "c", t0, t0 + dt.timedelta(hours=batch), _body(i)) for i in [0, 1, *range(batch * 10, batch * 10 + 10)]]
+        spark.createDataFrame(rows, jobs.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(paths.source_dir)
+        jobs.score_stream(spark, paths, None)
+    scored = [r["request_id"] for r in jobs.read_scored(spark, paths.output_dir).collect()]
+    assert sorted(scored) == list(range(40))
+    assert not os.path.exists(f"{paths.checkpoint_dir}/state")

@@ -35,6 +35,14 @@ def test_unexpected_labels_are_listed_and_fail_strict_mode(spark):
         prepare.check_labels(df, strict=True)
 
 
+def test_all_of_many_faulty_labels_are_stored(spark):
+    faulty = {f"label {i}": 1 for i in range(25)}
+    df = spark.createDataFrame([(v,) for v in [*faulty, "satisfied"]], "satisfaction string")
+    with pytest.raises(prepare.UnexpectedLabelsError, match="25 values") as raised:
+        prepare.clean(df.selectExpr("1 AS ID", "*", "1.0 AS arrival_delay", "1 AS departure_delay"))
+    assert {r["value"]: r["n"] for r in spark.read.parquet(raised.value.path).collect()} == faulty
+
+
 def test_median_imputation_is_exact_and_ignores_nan(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "arrival_delay double")
     out, median = prepare.impute_median(df, "arrival_delay")
