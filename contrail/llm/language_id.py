@@ -15,83 +15,88 @@ from contrail.llm.batches import slices
 
 #: Length of a hypervector.
 DIMENSIONS = 512
-#: Symbols: 0 between words, 1 to 26 for a to z, the rest shared by all other letters.
-SYMBOLS = 32
+#: Different letter sequences whose vectors are made at a time.
+BOUND = 4096
+#: Code points need 21 bits, so a sequence of three fits 64.
+BITS = 21
 UNDETERMINED = "und"
 
 
 @cache
-def _symbols() -> np.ndarray:
-    """The symbol of every lower-case character; 0 for all that are no letters."""
-    table = np.zeros(sys.maxunicode + 1, np.uint8)
-    for code in range(128, sys.maxunicode + 1):
-        if chr(code).isalpha():
-            table[code] = 27 + code % (SYMBOLS - 27)
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    return table
+def _letters() -> np.ndarray:
+    """Every code point that is a letter, in its place; 0 for all others."""
+    return np.array([code if chr(code).isalpha() else 0 for code in range(sys.maxunicode + 1)], np.int64)
 
 
-@cache
-def _gram_vectors(seed: int) -> np.ndarray:
-    """The hypervector of every three-letter sequence.
+class Encoder:
+    """Turns texts into hypervectors.
 
-    Each letter has a random vector of -1 and 1.  A letter's place in the
-    sequence is marked by a permutation (a rotation), and the three are bound by
-    multiplication.
+    Each letter has a random vector of -1 and 1 of its own, made from the seed when the letter is first
+    met.  A letter's place in a sequence of three is marked by a permutation (a
+    rotation), the three are bound by multiplication, and a text is the sum of its sequences.
     """
-    letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = first[:, None, :] * second[None, :, :]
-    return (pairs[:, :, None, :] * letters).reshape(-1, DIMENSIONS)
-
 
-def _gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The three-letter sequences of a whole text, words padded by blanks, and their counts."""
-    codes = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "replace"), np.uint32)
-    s = _symbols()[codes].astype(np.int32)
-    s = s[np.r_[True, (s[1:] != 0) | (s[:-1] != 0)]]  # one blank between words
-    if len(s) < 3:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    counts = np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:])
-    grams = np.flatnonzero(counts)
-    return grams, counts[grams]
+    def __init__(self, seed: int):
+        self.seed = seed
+        self.row = np.full(sys.maxunicode + 1, -1, np.int32)
+        self.vectors = np.empty((3, 0, DIMENSIONS), np.int8)
+
+    def _rows(self, letters: np.ndarray) -> np.ndarray:
+        new = np.unique(letters[self.row[letters] < 0])
+        if len(new):
+            drawn = [np.random.default_rng([self.seed, int(c)]).choice(np.array([-1, 1], np.int8), DIMENSIONS) for c in new]
+            self.row[new] = np.arange(len(new)) + self.vectors.shape[1]
+            rolled = np.stack([np.roll(drawn, places, axis=1) for places in (2, 1, 0)])
+            self.vectors = np.concatenate([self.vectors, rolled], axis=1)
+        return self.row[letters]
+
+    def bundle(self, text: str | None) -> np.ndarray | None:
+        """The hypervector of a whole text, words padded by blanks; None without letters."""
+        codes = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "replace"), np.uint32)
+        s = _letters()[codes]
+        s = s[np.r_[True, (s[1:] != 0) | (s[:-1] != 0)]]  # one blank between words
+        if len(s) < 3:
+            return None
+        grams, counts = np.unique((s[:-2] << 2 * BITS) | (s[1:-1] << BITS) | s[2:], return_counts=True)
+        total = np.zeros(DIMENSIONS)
+        letter = (1 << BITS) - 1
+        for begin in range(0, len(grams), BOUND):
+            some = grams[begin : begin + BOUND]
+            rows = [self._rows((some >> shift) & letter) for shift in (2 * BITS, BITS, 0)]
+            bound = self.vectors[0][rows[0]] * self.vectors[1][rows[1]] * self.vectors[2][rows[2]]
+            total += counts[begin : begin + BOUND].astype(np.float32) @ bound.astype(np.float32)
+        return total
 
 
 def learn_profiles(labelled: DataFrame, seed: int = 7) -> dict[str, np.ndarray]:
     """One prototype hypervector per language from all rows of ``text`` and ``lang``.
 
-    Tasks add up n-gram counts per language, and Spark adds the tasks' counts.
-    What comes to the driver is one row per language and n-gram, at most 32,768
-    a language, however large the table.  Rows without text or language teach
+    Tasks add up the vectors of their texts, and Spark adds the tasks' sums, so
+    one vector a language comes to the driver, however large the table.  Rows without text or language teach
     nothing.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(seed)
         totals: dict[str, np.ndarray] = {}
         for batch in slices(batches):
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                grams, counts = _gram_counts(text)
-                if lang not in totals:
-                    totals[lang] = np.zeros(SYMBOLS**3, np.int64)
-                totals[lang][grams] += counts
+                bundle = encoder.bundle(text)
+                if bundle is not None:
+                    totals[lang] = totals.get(lang, 0) + bundle
         for lang, total in totals.items():
-            grams = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int64()), pa.array(total[grams])],
-                ["lang", "gram", "n"],
+                [pa.array([lang] * DIMENSIONS, pa.string()), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)],
+                ["lang", "dimension", "value"],
             )
 
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     rows = (
-        usable.mapInArrow(count, "lang string, gram bigint, n bigint")
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .toPandas()
+        usable.mapInArrow(add, "lang string, dimension int, value double")
+        .groupBy("lang", "dimension").agg(F.sum("value").alias("value"))
+        .toPandas().sort_values("dimension")
     )
-    vectors = _gram_vectors(seed)
-    return {
-        lang: own["n"].to_numpy(np.float32) @ vectors[own["gram"].to_numpy()].astype(np.float32)
-        for lang, own in rows.groupby("lang", sort=True)
-    }
+    return {lang: own["value"].to_numpy() for lang, own in rows.groupby("lang", sort=True)}
 
 
 def identify_language(
@@ -105,19 +110,18 @@ def identify_language(
     are no profiles, get ``und`` with score 0.  Repeated rows each get a row.
     """
     names = sorted(profiles)
-    prototypes = np.array([profiles[n] / max(np.linalg.norm(profiles[n]), 1e-9) for n in names], np.float32)
+    prototypes = np.array([profiles[n] / max(np.linalg.norm(profiles[n]), 1e-9) for n in names])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = _gram_vectors(seed)
+        encoder = Encoder(seed)
         for batch in slices(batches):
             found, scores = [], []
             for text in batch["text"].to_pylist():
-                grams, counts = _gram_counts(text)
-                if not len(grams) or not names:
+                bundle = encoder.bundle(text)
+                if bundle is None or not names:
                     found.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                bundle = counts.astype(np.float32) @ vectors[grams].astype(np.float32)
                 cosines = prototypes @ bundle / max(float(np.linalg.norm(bundle)), 1e-9)
                 best = int(np.argmax(cosines))
                 found.append(names[best])

@@ -1,6 +1,7 @@
 """Mixing, shards, fingerprints, languages, quality, tokens, urls and neighbours."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -174,3 +175,18 @@ def test_neighbours_match_brute_force(spark):
         distance[query] = np.inf
         hits += len({*np.lexsort((np.arange(600), distance))[:10].tolist()} & {*near})
     assert hits >= 0.9 * 60
+
+
+def test_languages_of_one_script_are_told_apart_by_their_letters(documents):
+    # Invented words: both languages use the same places for letters, but different letters.
+    rng = random.Random(2)
+
+    def text(letters):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+
+    first, second = "абвгдежз", "їєґўџљњћ"
+    learned = documents([text(first) for _ in range(20)], lang="x1").union(documents([text(second) for _ in range(20)], lang="x2"))
+    profiles = language_id.learn_profiles(learned)
+    asked = documents([text(first), text(second), "漢字かな" * 3000])
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_language(asked, profiles).collect()}
+    assert (found[0], found[1]) == ("x1", "x2") and found[2] in profiles
