@@ -17,12 +17,20 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from contrail import presets
 from contrail.operators import ensemble, models
 from contrail.operators.metrics import quality
 from contrail.plans.data_processing import PreparedSurvey, prepare_survey
-from contrail.plans.training import BASELINE_NAME, Workspace, default_training_run, training_workspace
+from contrail.plans.training import (
+    BASELINE_NAME,
+    Workspace,
+    default_training_run,
+    train_baseline,
+    training_workspace,
+    validation_metrics,
+)
 from contrail.sources import files, model_store, run_table
 
 log = logging.getLogger(__name__)
@@ -204,6 +212,48 @@ def model_search_medium_run(spark: SparkSession, data_dir: str, work_dir: str |
     return model_search_run(spark, data_dir, work_dir, preset="medium_quality", time_limit=120)
 
 
+def searched_model_path(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
+    """Where the last satisfaction search left its best model; without one, a search is run."""
+    served = f"{training_workspace(spark, data_dir, work_dir).models}/search/{presets.LABEL}/served"
+    schema = "model_path string"
+    try:
+        return spark.read.schema(schema).json(served).first()["model_path"]
+    except AnalysisException as error:
+        if not files.is_missing(error):
+            raise
+    model_search_run(spark, data_dir, work_dir)
+    return spark.read.schema(schema).json(served).first()["model_path"]
+
+
+def describe_saved_model(spark: SparkSession, path: str) -> DataFrame:
+    """What the model saved at ``path`` is and needs, or that none is there; the model itself is loaded."""
+    bundle = model_store.load_bundle(spark, path)
+    facts = (False, *[None] * 8)
+    if bundle is not None:
+        facts = (True, bundle.name, bundle.model_type, bundle.problem_type, bundle.spec.label, bundle.eval_metric, path,
+                 len(bundle.spec.features), bundle.spec.features)
+    return spark.createDataFrame(
+        [facts], "loaded boolean, model_name string, model_type string, problem_type string, label string, "
+                 "eval_metric string, model_path string, feature_count int, features array<string>")
+
+
+def saved_model_info(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Describe the model that the last search left for scoring, as it loads."""
+    return describe_saved_model(spark, searched_model_path(spark, data_dir, work_dir))
+
+
+def evaluate_on_test_part(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Accuracy and F1 of the baseline forest and of the search's best model on rows that no training step has seen."""
+    path = searched_model_path(spark, data_dir, work_dir)
+    baseline = train_baseline(spark, data_dir, work_dir, measure=False)
+    test, validation = (baseline.prepared.part(spark, part) for part in ("test", "validation"))
+    rows = []
+    for job, bundle in (("baseline", baseline.bundle), ("search", model_store.load_bundle(spark, path))):
+        on_test = validation_metrics(bundle, test)
+        rows.append((job, bundle.name, on_test["rows"], on_test["accuracy"], on_test["f1"], validation_metrics(bundle, validation)["f1"]))
+    return spark.createDataFrame(rows, "job string, model string, rows bigint, accuracy double, f1 double, f1_validation double")
+
+
 def delay_model_search(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                        preset: str = presets.SEARCH_PRESETS, time_limit: int = presets.SEARCH_TIME_LIMIT) -> DataFrame:
     """Search for the model that predicts the logged arrival delay with the smallest error; one row per model."""

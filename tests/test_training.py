@@ -76,3 +76,22 @@ def test_searches_of_other_labels_report_what_the_saved_models_predict(spark, pr
         assert board[0]["error"] < ((validation - train.mean()) ** 2).mean() ** 0.5
     else:
         assert board[0]["accuracy"] > (validation == train.mode()[0]).mean()
+
+
+def test_saved_model_is_described_and_evaluated_on_the_test_part(spark, prepared, tmp_path):
+    data_dir, work, _ = prepared
+    best = search.model_search_run(spark, data_dir, work, preset="medium_quality", time_limit=120).first()
+    info = search.saved_model_info(spark, data_dir, work).first()
+    assert (info["loaded"], info["model_name"], info["problem_type"], info["eval_metric"]) == (True, best["best_model"], "binary", "f1")
+    assert info["label"] == presets.LABEL and info["features"] == presets.FEATURES and info["feature_count"] == 8
+    assert tuple(search.describe_saved_model(spark, str(tmp_path / "none")).first()) == (False, *[None] * 8)
+
+    rows = {r["job"]: r for r in search.evaluate_on_test_part(spark, data_dir, work).collect()}
+    prep = data_processing.prepare_survey(spark, data_dir, work)
+    bundle = model_store.load_bundle(spark, info["model_path"])
+    found = bundle.predict(prep.part(spark, "test").select(*presets.FEATURES, presets.LABEL)).toPandas()
+    y, p = found[presets.LABEL], found["prediction"]
+    assert rows["search"]["rows"] == rows["baseline"]["rows"] == len(found)
+    assert rows["search"]["accuracy"] == pytest.approx((y == p).mean())
+    assert rows["search"]["f1"] == pytest.approx(2 * (y * p).sum() / (y.sum() + p.sum()))
+    assert rows["search"]["f1_validation"] == pytest.approx(best["f1"])
