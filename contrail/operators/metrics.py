@@ -7,6 +7,7 @@ one aggregate; accuracy is their share of correct rows and F1 of class 1 is
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,14 @@ def f1_expr(tp="tp", fp="fp", fn="fn"):
     return F.coalesce(F.try_divide(num.cast("double"), num + F.col(fp) + F.col(fn)), F.lit(0.0))
 
 
+def f1_of_kinds(counts: np.ndarray, label: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """F1 of class 1 from the number of rows of each kind (last axis), a kind being a label and whether it was met."""
+    label, right = np.asarray(label), np.asarray(right, dtype=bool)
+    hits = 2 * counts @ (right & (label == 1)).astype("int64")
+    met = hits + counts @ (~right).astype("int64")
+    return np.where(met > 0, hits / np.maximum(met, 1), 0.0)
+
+
 def accuracy_and_f1(df: DataFrame, group: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per group: rows, accuracy, f1 of class 1."""
     c = confusion(df, group, label, prediction)

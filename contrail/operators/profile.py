@@ -7,6 +7,8 @@ then a small reshaping), never one job per column.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -272,13 +274,47 @@ def sample_exact(df: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
     return found.select("_row", F.explode(F.sequence(F.lit(1), "_taken"))).select("_row.*")
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.05) -> DataFrame:
-    """(value, n) of values holding more than ``share`` of the rows.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.05, tracked: int = 10_000) -> DataFrame:
+    """(value, n) of values holding about ``share`` of the rows or more, with estimated counts.
 
-    Counts are computed per value with map-side partial aggregation, which
-    costs one pass like a frequency sketch but gives exact counts; only the
-    values above the threshold are kept.  The row total is a scalar.
+    Every task keeps a frequency sketch of at most ``tracked`` values, and only
+    the sketches are merged, so nothing is shuffled per value.  Estimates are off
+    by less than 4 / ``tracked`` of the rows.  A value is reported from
+    nine tenths of ``share``, so no value above ``share`` is missed.
+    """
+    least = 0.9 * share
+    if not 8 / tracked < share <= 1:
+        raise ValueError(f"a sketch of {tracked} values cannot tell a share of {share}")
+    sketch = F.call_function("approx_top_k", qcol(column), F.lit(math.ceil(1 / least) + 1), F.lit(tracked))
+    found = df.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where((F.col("t.count") >= F.lit(least) * F.col("total")) & F.col("t.item").isNotNull())
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("n")))
+
+
+def information(df: DataFrame, columns: list[str], label: str) -> DataFrame:
+    """(column, information, explained): what each column alone tells about ``label``.
+
+    ``information`` is the mutual information in bits, ``explained`` its share
+    of the label's entropy (0 if the label never changes).  Null is a value of its own.
+    Pairs of value and label are counted before the shuffle; all sums run over these counts.
     """
-    total = df.count()
-    counts = df.groupBy(qcol(column).alias(column)).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > F.lit(float(share) * total))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), qcol(c).cast("string").alias("value")) for c in columns])
+    counts = (df.select(qcol(label).alias("label"), F.explode(pairs).alias("p")).groupBy("p.column", "p.value", "label")
+              .agg(F.count(F.lit(1)).alias("n")))
+    classes = df.groupBy(qcol(label).alias("label")).agg(F.count(F.lit(1)).alias("of_label"))
+    # One row per class.
+    classes = classes.withColumn("total", F.sum("of_label").over(Window.partitionBy()))
+    entropy = classes.agg(F.coalesce(F.sum(F.col("of_label") / F.col("total") * F.log2(F.col("total") / F.col("of_label"))),
+                                     F.lit(0.0)).alias("entropy"))
+    of_value = F.sum("n").over(Window.partitionBy("column", "value"))
+    told = (counts.withColumn("of_value", of_value)
+            .join(classes.withColumnRenamed("label", "class"), F.col("label").eqNullSafe(F.col("class")))
+            .groupBy("column").agg(F.sum(F.col("n") / F.col("total") * F.log2(
+                F.col("n") / F.col("of_value") * F.col("total") / F.col("of_label"))).alias("bits")))
+    frame = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    # The sums may leave the range by a rounding error.
+    bits = F.greatest(F.coalesce("bits", F.lit(0.0)), F.lit(0.0))
+    explained = F.when(F.col("entropy") > 0, F.least(bits / F.col("entropy"), F.lit(1.0))).otherwise(F.lit(0.0))
+    return (frame.join(told, "column", "left").crossJoin(F.broadcast(entropy))
+            .select("column", bits.alias("information"), explained.alias("explained")))

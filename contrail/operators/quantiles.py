@@ -18,6 +18,7 @@ Plan:
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -67,7 +68,18 @@ def running_total(amount: str) -> Column:
                               .rowsBetween(Window.unboundedPreceding, 0))
 
 
-def quantiles_from_counts(counts: DataFrame, probs: list[float], part_rows: int = PART_ROWS) -> DataFrame:
+def rank_of(p: float, n: int, interpolate: bool = True) -> float:
+    """0-based position of the p-quantile among n sorted values.
+
+    Without interpolation it is that of the smallest value that at least p of all values don't exceed.
+    """
+    if interpolate:
+        return float(p) * (n - 1)
+    return float(max(0, math.ceil(Decimal(repr(float(p))) * n) - 1))
+
+
+def quantiles_from_counts(counts: DataFrame, probs: list[float], part_rows: int = PART_ROWS,
+                          interpolate: bool = True) -> DataFrame:
     """(column, p, value) from a (column, value, copies) table; see module docstring."""
     placed, totals = sorted_parts(counts, ["copies"], part_rows)
     sizes = totals.groupBy("column").agg(F.sum("copies").alias("n")).collect()
@@ -75,7 +87,7 @@ def quantiles_from_counts(counts: DataFrame, probs: list[float], part_rows: int
     wanted = []
     for column, n in sizes:
         for p in probs:
-            pos = float(p) * (n - 1)
+            pos = rank_of(p, n, interpolate)
             wanted += [(column, float(p), pos, rank) for rank in sorted({math.floor(pos), math.ceil(pos)})]
     wanted_df = counts.sparkSession.createDataFrame(wanted, "column string, p double, pos double, rank long")
     # Columns x probabilities rows at most, so both tables made of them are small.
@@ -94,16 +106,16 @@ def quantiles_from_counts(counts: DataFrame, probs: list[float], part_rows: int
     return hits.select("column", "p", F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(between).alias("value"))
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], part_rows: int = PART_ROWS
-                    ) -> dict[tuple[str, float], float]:
-    """{(column, p): value} exact interpolated quantiles (null/NaN ignored).
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], part_rows: int = PART_ROWS,
+                    interpolate: bool = True) -> dict[tuple[str, float], float]:
+    """{(column, p): value} exact quantiles (null/NaN ignored), interpolated or else values of the column.
 
     The result is small (columns x probabilities) and is returned to the
     caller; the distinct-value table it is computed from stays distributed.
     """
     if not columns:
         return {}
-    rows = quantiles_from_counts(value_counts_long(df, columns), probs, part_rows).collect()
+    rows = quantiles_from_counts(value_counts_long(df, columns), probs, part_rows, interpolate).collect()
     return {(r["column"], float(r["p"])): r["value"] for r in rows}
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from contrail import presets
 from contrail.functions import qcol
@@ -134,6 +135,42 @@ def split_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return prepare_model_input(spark, data_dir, work_dir)
 
 
+def stored_deliveries(spark: SparkSession, store: str) -> DataFrame | None:
+    """The parts of a store that grows by deliveries, or None before the first one."""
+    try:
+        return spark.read.option("basePath", store).parquet(f"{store}/delivery=*")
+    except AnalysisException as error:
+        if files.is_missing(error):
+            return None
+        raise
+
+
+def add_delivery(spark: SparkSession, raw: DataFrame, store: str, delivery: int) -> DataFrame:
+    """Split the responses of a delivery that the store does not hold yet, and add them; the size of every part.
+
+    Responses of earlier deliveries keep their part, so none ever moves from test to training.
+    New ones are cleaned and split as if they were the whole input.  Each delivery has a folder of its own, which
+    is replaced as a whole: storing a delivery again, also after a failure, gives the same parts.
+    Deliveries are numbered from 1 and stored in order.
+    """
+    stored = stored_deliveries(spark, store)
+    if stored is not None:
+        earlier = stored.where(F.col("delivery") < delivery).select(presets.ID)
+        raw = raw.join(earlier, presets.ID, "left_anti")
+    cleaned = prepare.clean(raw, keep_id=True, persist=materialize).table
+    if cleaned.isEmpty():
+        log.info("delivery %d brings no new responses", delivery)
+    else:
+        table, _ = split.train_validation_test_split(cleaned)
+        files.write_parts(table, f"{store}/delivery={delivery}")
+    parts = stored_deliveries(spark, store)
+    if parts is None:
+        return spark.createDataFrame([], "delivery int, split string, rows bigint")
+    sizes = parts.groupBy("delivery", "split").agg(F.count("*").alias("rows"))
+    files.write_json_report(sizes, f"{store}/reports/after_delivery_{delivery}")
+    return sizes
+
+
 def split_segment_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per split and travel class: rows, satisfaction rate and mean logged arrival delay."""
     parts = prepare_model_input(spark, data_dir, work_dir)

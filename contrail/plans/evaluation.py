@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -290,8 +292,11 @@ FROM p GROUP BY presets, time_limit
 """
 
 
-def compare_models_on_same_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored search model against the latest baseline forest, on the rows that both scored."""
+def rows_shared_with_baseline(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The scored search models, and the rows that each shares with the latest scored baseline forest.
+
+    A shared row says whether the model and the baseline are right about it.
+    """
     catalog = read_catalog(spark, data_dir)
     scores = scored_rows(spark, data_dir).where(~F.isnan("p_satisfied"))
     scored = catalog.join(read_table(spark, data_dir, "model_scores").select("model_version_id").distinct(),
@@ -301,9 +306,14 @@ def compare_models_on_same_rows(spark: SparkSession, data_dir: str) -> DataFrame
     baseline_id = newest["model_version_id"] if newest else None
     right = (F.col("p_satisfied") > 0.5).cast("int") == F.col("label")
     base = scores.where(F.col("model_version_id") == F.lit(baseline_id)).select("ID", right.alias("base_right"))
-    models = scored.where(F.col("model_version_id") != F.lit(baseline_id)).select(
-        "model_version_id", F.col("model_name").alias("model"))
-    shared = scores.withColumn("model_right", right).join(base, "ID")
+    other = F.col("model_version_id") != F.lit(baseline_id)
+    models = scored.where(other).select("model_version_id", F.col("model_name").alias("model"))
+    return models, scores.where(other).withColumn("model_right", right).join(base, "ID")
+
+
+def compare_models_on_same_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored search model against the latest baseline forest, on the rows that both scored."""
+    models, shared = rows_shared_with_baseline(spark, data_dir)
 
     def count(condition: Column) -> Column:
         return F.coalesce(F.count_if(condition), F.lit(0))
@@ -325,6 +335,53 @@ def compare_models_on_same_rows(spark: SparkSession, data_dir: str) -> DataFrame
     return models.join(counts, "model_version_id", "left").na.fill(0).select("model_version_id", "model", *counts.columns[1:])
 
 
+def f1_gain_intervals(spark: SparkSession, data_dir: str, resamples: int = 10_000, seed: int = 42) -> DataFrame:
+    """Each search model's gain in F1 over the baseline forest on shared rows, with a 95% bootstrap interval.
+
+    The gain depends only on how many rows there are of each kind: class, and
+    whether each model is right.  So rows are counted per kind first, and a resample of
+    all rows is one multinomial draw of at most eight counts, however many rows there are.
+    """
+    models, shared = rows_shared_with_baseline(spark, data_dir)
+    kinds = (shared.groupBy("model_version_id", "label", "model_right", "base_right").agg(F.count("*").alias("n"))
+             .join(models, "model_version_id"))
+
+    def interval(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["label", "model_right", "base_right"])
+        n = rows["n"].to_numpy()
+        gain = metrics.f1_of_kinds(n, rows["label"], rows["model_right"]) - metrics.f1_of_kinds(n, rows["label"], rows["base_right"])
+        drawn = np.random.default_rng([seed, key[0]]).multinomial(n.sum(), n / n.sum(), size=resamples)
+        gains = (metrics.f1_of_kinds(drawn, rows["label"], rows["model_right"])
+                 - metrics.f1_of_kinds(drawn, rows["label"], rows["base_right"]))
+        low, high = np.quantile(gains, [0.025, 0.975])
+        return pd.DataFrame([(key[0], rows["model"].iloc[0], n.sum(), gain, low, high)])
+
+    return kinds.groupBy("model_version_id").applyInPandas(
+        interval, "model_version_id bigint, model string, rows bigint, gain double, low double, high double")
+
+
+def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every scored model in every combination of passenger traits; open traits are null.
+
+    Rows are counted per model and full set of traits, and only these counts are added up for all combinations.
+    """
+    traits = ["gender", "customer_type", "type_of_travel", "travel_class", "age_group"]
+    passengers = read_survey(spark, data_dir).select(
+        "ID", *traits[:4], (F.floor(F.col("age") / 10) * 10).alias("age_group")).distinct()
+    scores = scored_rows(spark, data_dir).where(~F.isnan("p_satisfied"))
+    counts = (scores.join(passengers, "ID").groupBy("model_version_id", *traits)
+              .agg(F.count("*").alias("n"), F.sum("label").alias("ones"), F.sum("prediction").alias("predicted"),
+                   F.count_if(F.col("label") == F.col("prediction")).alias("right")))
+    # A passenger without a trait belongs to no group that fixes it.
+    known = " AND ".join(f"(grouping({t}) = 1 OR {t} IS NOT NULL)" for t in traits)
+    groups = spark.sql(f"""
+        SELECT model_version_id, {", ".join(traits)}, sum(n) AS rows, sum(ones) / sum(n) AS satisfied_rate,
+               sum(predicted) / sum(n) AS predicted_rate, sum(right) / sum(n) AS accuracy, grouping_id() AS open
+        FROM {{counts}} GROUP BY model_version_id, CUBE ({", ".join(traits)}) HAVING {known}""", counts=counts)
+    overall = F.max(F.when(F.col("open") == 2 ** len(traits) - 1, F.col("accuracy"))).over(Window.partitionBy("model_version_id"))
+    return groups.withColumn("gap", F.col("accuracy") - overall).drop("open")
+
+
 def decision_thresholds(spark: SparkSession, data_dir: str, buckets: int = 4096) -> DataFrame:
     """For every scored model, the probability threshold with the highest F1, and F1 at one half.
 
@@ -355,3 +412,20 @@ def decision_thresholds(spark: SparkSession, data_dir: str, buckets: int = 4096)
         F.coalesce(half, F.lit(0.0)).alias("f1_at_half"),
     ).select("model_version_id", "rows", F.col("best.p_satisfied").alias("threshold"),
              F.col("best.f1").alias("best_f1"), "f1_at_half")
+
+
+SEGMENT_ERRORS_SQL = f"""
+WITH passengers AS (SELECT DISTINCT "ID", gender, customer_type, type_of_travel, travel_class,
+                           CAST(floor(age / 10) * 10 AS BIGINT) AS age_group FROM survey_responses),
+scored AS (SELECT * FROM ({_SCORED_SQL}) JOIN passengers USING ("ID") WHERE NOT isnan(p_satisfied)),
+groups AS (SELECT model_version_id, gender, customer_type, type_of_travel, travel_class, age_group, count(*) AS rows,
+                  avg(label) AS satisfied_rate, avg(prediction) AS predicted_rate,
+                  avg(CAST(label = prediction AS INTEGER)) AS accuracy
+           FROM scored GROUP BY model_version_id, CUBE (gender, customer_type, type_of_travel, travel_class, age_group)
+           HAVING (grouping(gender) = 1 OR gender IS NOT NULL) AND (grouping(customer_type) = 1 OR customer_type IS NOT NULL)
+              AND (grouping(type_of_travel) = 1 OR type_of_travel IS NOT NULL)
+              AND (grouping(travel_class) = 1 OR travel_class IS NOT NULL) AND (grouping(age_group) = 1 OR age_group IS NOT NULL))
+SELECT g.*, g.accuracy - o.accuracy AS gap
+FROM groups g JOIN (SELECT model_version_id, avg(CAST(label = prediction AS INTEGER)) AS accuracy
+                    FROM scored GROUP BY 1) o USING (model_version_id)
+"""

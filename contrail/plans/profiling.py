@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from contrail import presets
 from contrail.operators import prepare, profile
 from contrail.operators.quantiles import exact_quantiles
-from contrail.plans.data_processing import CLEANED_WITH_ID_SQL, cleaned_survey, read_survey
+from contrail.plans.data_processing import CLEANED_WITH_ID_SQL, SQL_LABEL_CODE, cleaned_survey, read_survey
 from contrail.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 REQUESTS = "prediction_requests"
+#: Survey columns whose tie to the label is reported.
+LEAKAGE_COLUMNS = [*presets.RATING_COLUMNS, "gender", "age", "customer_type", "type_of_travel", "travel_class"]
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +106,18 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_client_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
-    """Clients sending more than ``share`` of all request deliveries."""
+    """Clients sending about ``share`` of all request deliveries or more, counted by a mergeable sketch."""
     hitters = profile.heavy_hitters(read_table(spark, data_dir, REQUESTS), "client_id", share)
     return hitters.select("client_id", F.col("n").alias("approx_deliveries"))
 
 
+def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each survey column alone tells about satisfaction, and whether cleaning drops it."""
+    rows = prepare.encode_label(prepare.drop_duplicates(read_survey(spark, data_dir)), output="class")
+    told = profile.information(rows.where(F.col("class").isNotNull()), LEAKAGE_COLUMNS, "class")
+    return told.withColumn("dropped", F.col("column").isin(presets.DROPPED_COLUMNS))
+
+
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Row count and sketch-based 50th, 95th and 99th percentile of receive minus send time."""
     requests = read_table(spark, data_dir, REQUESTS)
@@ -216,3 +225,17 @@ SELECT coalesce(r."column", s."column") AS "column", coalesce(r.statistic, s.sta
        r.value AS real, s.value AS synthetic
 FROM r FULL JOIN s ON r."column" = s."column" AND r.statistic = s.statistic
 """
+
+LEAKAGE_REPORT_SQL = f"""
+WITH rows AS (SELECT *, {SQL_LABEL_CODE} AS class FROM (SELECT DISTINCT * FROM survey_responses)),
+long AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS name, CAST({c} AS VARCHAR) AS v, class FROM rows WHERE class IS NOT NULL" for c in LEAKAGE_COLUMNS)}),
+pairs AS (SELECT name, v, class, count(*) AS n FROM long GROUP BY ALL),
+shares AS (SELECT name, n / sum(n) OVER (PARTITION BY name) AS p,
+                  sum(n) OVER (PARTITION BY name, v) / sum(n) OVER (PARTITION BY name) AS pv,
+                  sum(n) OVER (PARTITION BY name, class) / sum(n) OVER (PARTITION BY name) AS pc FROM pairs)
+SELECT name AS "column", sum(p * log2(p / (pv * pc))) AS information,
+       sum(p * log2(p / (pv * pc))) / nullif(sum(p * -log2(pc)), 0) AS explained,
+       name IN ({", ".join(f"'{c}'" for c in presets.DROPPED_COLUMNS)}) AS dropped
+FROM shares GROUP BY name
+"""

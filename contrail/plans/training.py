@@ -13,15 +13,17 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import presets
 from contrail.functions import qcol
 from contrail.operators import metrics, models
 from contrail.operators.permute import with_donors
+from contrail.operators.quantiles import exact_quantiles
 from contrail.plans.data_processing import PreparedSurvey, job_dir, prepare_survey
 from contrail.sources import files, model_store, run_table
+from contrail.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -179,6 +181,66 @@ def feature_importance(spark: SparkSession, data_dir: str, work_dir: str | None
     return importance_by_permutation(t.bundle, t.prepared.part(spark, "validation"))
 
 
+def effects_of_values(bundle: models.Bundle, rows: DataFrame, values: list[tuple]) -> DataFrame:
+    """The share of ``rows`` predicted as 1 if all had a given value in one feature, and its change.
+
+    ``values`` are (feature, text_value, decile, number_value); one of the two values is null.
+    All variants of a row are scored in one pass, next to the unchanged row.
+    """
+    schema = "feature string, text_value string, decile int, number_value double"
+    tried = F.array(*[F.struct(*[F.lit(v).cast(kind).alias(name) for v, (name, kind) in
+                                 zip(value, (c.split() for c in schema.split(", ")))])
+                      for value in [(None,) * 4, *values]])
+    spec = bundle.spec
+
+    def changed(feature: str) -> Column:
+        own = qcol(feature).cast("string" if feature in spec.categorical else "double")
+        given = F.col("v.text_value" if feature in spec.categorical else "v.number_value")
+        return F.when(F.col("v.feature") == feature, given).otherwise(own).alias(feature)
+
+    each = rows.select(*spec.features, F.explode(tried).alias("v")).select("v", *[changed(f) for f in spec.features])
+    rates = bundle.predict(each).groupBy("v").agg(F.avg("prediction").alias("predicted_rate"))
+    # One row per value tried.
+    found = rates.select("v.*", "predicted_rate").checkpoint(eager=True)
+    unchanged = found.where(F.col("feature").isNull()).select(F.col("predicted_rate").alias("rate"))
+    return (found.where(F.col("feature").isNotNull()).crossJoin(F.broadcast(unchanged))
+            .withColumn("change", F.col("predicted_rate") - F.col("rate")).drop("rate"))
+
+
+def feature_effects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The baseline forest's satisfaction rate on validation rows if every passenger had the same value in a feature.
+
+    Values tried are all categories and the nine deciles of the cleaned survey.
+    """
+    t = train_baseline(spark, data_dir, work_dir, measure=False)
+    cleaned, spec = t.prepared.cleaned.read(spark), t.bundle.spec
+    deciles = exact_quantiles(cleaned, spec.numeric, [k / 10 for k in range(1, 10)], interpolate=False)
+    values = [(c, None, round(10 * p), v) for (c, p), v in sorted(deciles.items())]
+    named = F.array(*[F.struct(F.lit(c).alias("column"), qcol(c).alias("value")) for c in spec.categorical])
+    categories = cleaned.select(F.explode(named).alias("c")).select("c.*").distinct().where(F.col("value").isNotNull())
+    values += [(r["column"], r["value"], None, None) for r in categories.collect()]
+    return effects_of_values(t.bundle, t.prepared.part(spark, "validation"), values)
+
+
+def train_on_synthetic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The baseline forest fitted on real and on synthetic passengers, both tested on the real validation part."""
+    real = train_baseline(spark, data_dir, work_dir, reuse=False, measure=False)
+    synthetic = read_table(spark, data_dir, "synthetic_passengers").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = models.fit_model(synthetic, models.forest(), f"{BASELINE_NAME}_synthetic", "forest_classifier")
+        fitted = [("real", real.train_rows, real.bundle), ("synthetic", synthetic.count(), fit.bundle)]
+    finally:
+        synthetic.unpersist()
+    model_store.save_bundle(spark, fit.bundle, f"{training_workspace(spark, data_dir, work_dir).models}/{fit.bundle.name}",
+                            replace=True)
+    validation = real.prepared.part(spark, "validation")
+    rows = []
+    for name, train_rows, bundle in fitted:
+        m = validation_metrics(bundle, validation)
+        rows.append((name, train_rows, m["rows"], m["accuracy"], m["f1"]))
+    return spark.createDataFrame(rows, "trained_on string, train_rows bigint, rows bigint, accuracy double, f1 double")
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save the baseline forest (replacing), reload it, and predict validation rows with both."""
     t = train_baseline(spark, data_dir, work_dir, measure=False)
