@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import presets
+from contrail.functions import missing_to_null
 from contrail.operators import fidelity, profile, synth
+from contrail.operators.nearest_rows import nearest_distance
 from contrail.plans.data_processing import CLEAN_SURVEY_SQL, cleaned_survey, job_dir, read_survey
 from contrail.sources import files, run_table
 from contrail.sources.tables import read_table
@@ -256,3 +258,16 @@ def synthetic_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     real = counted(cleaned_survey(spark, data_dir), "real_rows").alias("r")
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in presets.CLEANED_COLUMNS]
     return synthetic.join(real, same).select("s.*", "real_rows")
+
+
+def synthetic_nearest_real(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct synthetic passengers, how often each occurs, and their distance to the most similar respondent.
+
+    A distance of 0 is a copy of a real person; many small ones mean that the
+    synthetic rows follow single respondents too closely to be shared.
+    """
+    synthetic = read_table(spark, data_dir, SYNTHETIC).withColumn(presets.LABEL, F.col(presets.LABEL).cast("int"))
+    columns = [missing_to_null(c, synthetic.schema[c].dataType).alias(c) for c in presets.CLEANED_COLUMNS]
+    distinct = synthetic.select(*columns).groupBy(*presets.CLEANED_COLUMNS).agg(F.count("*").alias("synthetic_rows"))
+    return nearest_distance(distinct, cleaned_survey(spark, data_dir),
+                            [*presets.CATEGORICAL_FEATURES, presets.LABEL], presets.NUMERIC_FEATURES)
