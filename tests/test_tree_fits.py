@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from contrail.operators import models
@@ -37,3 +38,36 @@ def test_models_are_fitted_on_evenly_dealt_rows(spark, monkeypatch):
     bundle = models.fit_model(rows, models.forest(trees=5, depth=3), "f", "forest", spec).bundle
     assert len(_sizes(fitted[0])) == 9
     assert bundle.predict(rows).where("prediction = y").count() > 850
+
+
+def test_trees_are_fitted_on_few_copies_of_equal_rows(spark):
+    seen = []
+
+    class Watched(RandomForestClassifier):
+        def _fit(self, dataset):
+            seen.append(dataset.count())
+            return super()._fit(dataset)
+
+    few = spark.range(40).select((F.col("id") % 20).cast("double").alias("x"), (F.col("id") % 20 > 7).cast("int").alias("y"))
+    many = few.crossJoin(spark.range(50).select()).select("x", "y")
+    spec = models.FeatureSpec([], ["x"], "y")
+    for rows in (few, many):
+        estimator = Watched(featuresCol=models.FEATURES_COL, labelCol=models.LABEL_COL, numTrees=5, maxDepth=3, seed=1)
+        bundle = models.fit_model(rows, estimator, "f", "forest", spec).bundle
+        assert bundle.predict(rows).where("prediction != y").count() == 0
+    assert seen == [40, 20 * models.MOST_DRAWS]
+
+
+def test_a_node_needs_enough_rows_and_not_enough_different_ones(spark):
+    spec = models.FeatureSpec([], ["x"], "y")
+    for copies, right in ((3, 6), (2, 2)):
+        rows = spark.createDataFrame([(0.0, 0), (1.0, 1)] * copies, "x double, y int")
+        one_tree = models.forest(trees=1, depth=2, min_split=5, bootstrap=False)
+        found = models.fit_model(rows, one_tree, "f", "forest", spec).bundle.predict(rows)
+        assert found.where("prediction = y").count() == right
+
+
+def test_numbers_are_cut_after_each_value_if_few_and_else_at_quantiles(spark):
+    rows = spark.range(1000).select((F.col("id") == 5).cast("int").alias("rare"), F.col("id").alias("many"))
+    cuts = models.training_cuts(rows, models.FeatureSpec([], ["rare", "many"], "y"), bins=4)
+    assert cuts == {"rare": [0.0], "many": [249.0, 499.0, 749.0]}
