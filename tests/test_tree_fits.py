@@ -71,3 +71,10 @@ def test_numbers_are_cut_after_each_value_if_few_and_else_at_quantiles(spark):
     rows = spark.range(1000).select((F.col("id") == 5).cast("int").alias("rare"), F.col("id").alias("many"))
     cuts = models.training_cuts(rows, models.FeatureSpec([], ["rare", "many"], "y"), bins=4)
     assert cuts == {"rare": [0.0], "many": [249.0, 499.0, 749.0]}
+
+
+def test_ranges_of_numbers_keep_their_order(spark):
+    rows = spark.range(500).select(F.col("id").cast("double").alias("x"), (F.col("id") % 100 > 30).cast("int").alias("y"))
+    spec = models.FeatureSpec([], ["x"], "y")
+    trees = models.fit_model(rows, models.forest(trees=3, depth=3), "f", "forest", spec).bundle.members[0].stages[-1].toDebugString
+    assert "<=" in trees and " in {" not in trees
