@@ -78,3 +78,11 @@ def test_ranges_of_numbers_keep_their_order(spark):
     spec = models.FeatureSpec([], ["x"], "y")
     trees = models.fit_model(rows, models.forest(trees=3, depth=3), "f", "forest", spec).bundle.members[0].stages[-1].toDebugString
     assert "<=" in trees and " in {" not in trees
+
+
+def test_a_filter_on_predictions_does_not_score_rows_again(spark):
+    rows = spark.range(50).select(F.col("id").cast("double").alias("x"), (F.col("id") > 20).cast("int").alias("y"))
+    bundle = models.fit_model(rows, models.forest(trees=2, depth=2), "f", "forest", models.FeatureSpec([], ["x"], "y")).bundle
+    known = bundle.predict(rows).where("prediction IS NOT NULL").select("prediction")
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("UDF(UDF(UDF(") == 1
