@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from contrail.operators import nearest_rows
 from contrail.operators.nearest_rows import nearest_distance
 from contrail.plans import synthetic
 
@@ -47,6 +49,21 @@ def test_equals_comparison_of_all_pairs(spark, depth, n):
         assert row.nearest_distance == pytest.approx(expected_distance(tuple(row)[:4], others), abs=1e-12), row
 
 
+def test_queries_meet_few_of_the_searched_rows(monkeypatch):
+    draw = np.random.default_rng(5)
+    asked, others = draw.random((500, 2)), draw.random((20_000, 2))
+    met, cost = [], nearest_rows._cost
+
+    def watched(gaps, widths):
+        met.append(gaps.size // 2 if gaps.ndim == 3 else 0)
+        return cost(gaps, widths)
+
+    monkeypatch.setattr(nearest_rows, "_cost", watched)
+    found = nearest_rows.nearest_costs(asked, others, np.ones(2))
+    assert np.allclose(found, np.abs(asked[:, None] - others).sum(axis=-1).min(axis=1))
+    assert sum(met) < 0.05 * len(asked) * len(others)
+
+
 def test_empty_tables(spark):
     some, none = spark.createDataFrame(made_up_rows(3, 5, 9), SCHEMA), spark.createDataFrame([], SCHEMA)
     assert [r.nearest_distance for r in nearest_distance(some, none, ["colour"], ["x"]).collect()] == [None] * 5
