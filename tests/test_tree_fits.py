@@ -86,3 +86,23 @@ def test_a_filter_on_predictions_does_not_score_rows_again(spark):
     known = bundle.predict(rows).where("prediction IS NOT NULL").select("prediction")
     plan = known._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("UDF(UDF(UDF(") == 1
+
+
+def test_bags_of_the_same_rows_merge_them_once(spark, monkeypatch):
+    merged, coded = [], models._coded
+
+    def watched(*given):
+        merged.append(given)
+        return coded(*given)
+
+    rows = spark.range(600).select(F.col("id").alias("ID"), (F.col("id") % 50).cast("double").alias("x"), (F.col("id") % 50 > 20).cast("int").alias("y"))
+    spec = models.FeatureSpec([], ["x"], "y")
+    with models.Folds(rows, spec, k=2) as folds:
+        monkeypatch.setattr(models, "_coded", watched)
+        for impurity in ("gini", "entropy"):
+            bag, held = models.fit_bagged(rows, lambda j: models.forest(3, 3, 5, j, impurity), "bag", "bagged_forest", folds=folds)
+        assert len(merged) == 1 and held.count() == 600
+        others = folds.rows.where("fold != 1")
+        alone = models.fit_model(others, models.forest(3, 3, 5, 1, "entropy"), "f", "forest", spec, folds.codes, folds.fills, cuts=folds.cuts)
+    trees = [m.stages[-1].toDebugString.split("\n", 1)[1] for m in (bag.bundle.members[1], alone.bundle.members[0])]
+    assert trees[0] == trees[1]
