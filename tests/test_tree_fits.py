@@ -106,3 +106,19 @@ def test_bags_of_the_same_rows_merge_them_once(spark, monkeypatch):
         alone = models.fit_model(others, models.forest(3, 3, 5, 1, "entropy"), "f", "forest", spec, folds.codes, folds.fills, cuts=folds.cuts)
     trees = [m.stages[-1].toDebugString.split("\n", 1)[1] for m in (bag.bundle.members[1], alone.bundle.members[0])]
     assert trees[0] == trees[1]
+
+
+def test_tasks_of_a_tree_fit_hold_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "_LEAST_PER_TASK", 10)
+    monkeypatch.setattr(models, "_MOST_PER_TASK", 20)
+    seen = []
+
+    class Watched(RandomForestClassifier):
+        def _fit(self, dataset):
+            seen.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    rows = spark.range(600).select((F.col("id") % 20).cast("double").alias("x"), F.floor(F.col("id") / 30).cast("double").alias("z"), (F.col("id") % 20 > 7).cast("int").alias("y"))
+    estimator = Watched(featuresCol=models.FEATURES_COL, labelCol=models.LABEL_COL, numTrees=2, maxDepth=2, seed=1)
+    models.fit_model(rows, estimator, "f", "forest", models.FeatureSpec([], ["x", "z"], "y"))
+    assert seen[0] >= 20
