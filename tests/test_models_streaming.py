@@ -106,3 +106,20 @@ def test_a_redelivery_many_batches_later_is_scored_once_without_state(spark, tmp
     scored = [r["request_id"] for r in jobs.read_scored(spark, paths.output_dir).collect()]
     assert sorted(scored) == list(range(40))
     assert not os.path.exists(f"{paths.checkpoint_dir}/state")
+
+
+def test_stream_looks_for_redeliveries_without_carrying_bodies(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    carried, unique = [], jobs.req.one_per_request
+
+    def watched(rows):
+        carried.extend(rows.columns)
+        return unique(rows)
+
+    monkeypatch.setattr(jobs.req, "one_per_request", watched)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    paths = jobs.StreamPaths(str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    spark.createDataFrame([(1, "c", t0, t0, _body(1))] * 2, jobs.REQUEST_SCHEMA).write.parquet(paths.source_dir)
+    jobs.score_stream(spark, paths, None)
+    assert "request_id" in carried and "body" not in carried
+    assert jobs.read_scored(spark, paths.output_dir).count() == 1
