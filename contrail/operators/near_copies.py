@@ -4,13 +4,17 @@ Two rows that differ in one column agree once that column is left out.  So each
 distinct row gets one key for every column that may differ, made of all the
 others; rows that share a key are near copies.  Equal rows are merged before,
 which leaves a key no more rows than its left-out column has values.
+
+The columns that may differ come in two halves, and near copies agree in one of
+them.  So rows are only shuffled twice, by either half and the fixed columns, and
+just those that meet another row get keys.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import qcol
@@ -19,15 +23,21 @@ from contrail.functions import qcol
 _HASHES = 2
 
 
-def _hashes(names: list[str], first: int) -> list[list[Column]]:
+def _hashes(columns: list[Column], first: int) -> list[list[Column]]:
     """For every column its two hashes; a null hashes like no value, and the same value otherwise in each column."""
-    return [[F.xxhash64(F.lit(h), F.lit(i), qcol(name)) for h in range(_HASHES)] for i, name in enumerate(names, first)]
+    return [[F.xxhash64(F.lit(h), F.lit(i), column) for h in range(_HASHES)] for i, column in enumerate(columns, first)]
 
 
 def _xor(hashes: list[Column]) -> Column:
     return reduce(lambda a, b: a.bitwiseXOR(b), hashes)
 
 
+def _meeting(rows: DataFrame) -> DataFrame:
+    """The rows that share ``half`` and ``agreed`` with another row."""
+    place = Window.partitionBy("half", "agreed")
+    return rows.withColumn("others", F.min("first_id").over(place) < F.max("first_id").over(place)).where("others").drop("others")
+
+
 def near_copies(df: DataFrame, id_column: str, may_differ: list[str]) -> DataFrame:
     """(id, repeats_id, changed) for every id whose row matches that of a smaller id.
 
@@ -36,23 +46,29 @@ def near_copies(df: DataFrame, id_column: str, may_differ: list[str]) -> DataFra
     id matched and ``changed`` the column in which the two differ, if any.  Rows of one id must be
     copies and count as one.
     """
-    fixed = [c for c in df.columns if c != id_column and c not in may_differ]
-    own = _hashes(may_differ, len(fixed))
+    fixed = [qcol(c) for c in df.columns if c != id_column and c not in may_differ]
+    values = [f"value{i}" for i in range(len(may_differ))]
+    hashes = _hashes(fixed + [qcol(c) for c in may_differ], 0)
+    whole = [f"whole{h}" for h in range(_HASHES)]
     rows = df.select(
-        qcol(id_column).alias("id"),
-        *[_xor([c[h] for c in _hashes(fixed, 0) + own]).alias(f"whole{h}") for h in range(_HASHES)],
-        F.array(*[F.struct(*[c[h].alias(f"h{h}") for h in range(_HASHES)]) for c in own]).alias("parts"),
+        qcol(id_column).alias("id"), *[_xor([c[h] for c in hashes]).alias(w) for h, w in enumerate(whole)],
+        *[qcol(c).alias(v) for c, v in zip(may_differ, values)],
     )
-    whole = [f"whole{h}" for h in range(_HASHES)]
-    distinct = rows.groupBy(*whole).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.any_value("parts").alias("parts")).checkpoint()
+    distinct = rows.groupBy(*whole).agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), *[F.any_value(v).alias(v) for v in values]).checkpoint()
 
-    left_out = distinct.select(*whole, "first_id", F.posexplode("parts").alias("column", "part"))
-    keys = ["column", *[F.col(w).bitwiseXOR(F.col(f"part.h{h}")).alias(f"key{h}") for h, w in enumerate(whole)]]
-    alike = left_out.select("first_id", *keys).groupBy("column", "key0", "key1").agg(F.collect_list("first_id").alias("ids")).where(F.size("ids") > 1)
+    own = _hashes([F.col(v) for v in values], len(fixed))
+    middle = len(own) // 2
+    halves = [range(middle), range(middle, len(own))]
+    agreed = [_xor([F.col(whole[0]), *[own[i][0] for i in half]]) for half in halves]
+    keys = [F.array(*[F.struct(F.lit(i).alias("column"), *[F.col(w).bitwiseXOR(own[i][h]).alias(f"key{h}") for h, w in enumerate(whole)])
+                      for i in half]) for half in halves if half]
+    met = _meeting(distinct.select("first_id", *whole, *values, F.posexplode(F.array(*agreed)).alias("half", "agreed")))
+    alike = Window.partitionBy("half", "agreed", "left_out")
     earlier = (
-        alike.select("column", F.array_min("ids").alias("repeats_id"), F.explode("ids").alias("first_id"))
-        .where("repeats_id < first_id")
-        .groupBy("first_id").agg(F.min(F.struct("repeats_id", "column")).alias("near"))
+        met.select("first_id", "half", "agreed", F.explode(F.when(F.col("half") == 0, keys[0]).otherwise(keys[-1])).alias("left_out"))
+        .withColumn("repeats_id", F.min("first_id").over(alike)).where("repeats_id < first_id")
+        .groupBy("first_id").agg(F.min(F.struct("repeats_id", "left_out.column")).alias("near"))
     )
     # Of each distinct row, the smallest id that its ids repeat: a near copy's, or their own first.
     repeated = distinct.join(earlier, "first_id", "left").where("near IS NOT NULL OR first_id < last_id")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail import presets
+from contrail.operators import near_copies as near_copies_module
 from contrail.operators.near_copies import near_copies
 from contrail.operators.permute import with_donors
 from contrail.plans import data_processing, training
@@ -51,6 +52,22 @@ def test_near_copies_match_comparing_all_pairs(spark):
     assert near_copies(table.limit(0), "ID", ratings).count() == 0
 
 
+def test_only_rows_that_resemble_another_are_compared_column_by_column(spark, monkeypatch):
+    met, meeting = [], near_copies_module._meeting
+
+    def watched(rows):
+        met.append(meeting(rows))
+        return met[-1]
+
+    monkeypatch.setattr(near_copies_module, "_meeting", watched)
+    alone = [(i, f"p{i}", 1, 2, 3, 4) for i in range(10, 200)]
+    alike = [(1, "x", 1, 2, 3, 4), (2, "x", 1, 2, 3, 5), (3, "x", 5, 2, 3, 4), (4, "x", None, 1, 1, 4)]
+    table = spark.createDataFrame(alone + alike, "ID long, name string, a long, b long, c long, d long")
+    found = near_copies(table, "ID", ["a", "b", "c", "d"])
+    assert sorted(map(tuple, found.collect())) == [(2, 1, "d"), (3, 1, "a")]
+    assert {r["first_id"] for r in met[0].collect()} == {1, 2, 3}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_survey_report_matches_comparing_all_pairs(spark, data_root, tmp_path, folder):
     data_dir = f"{data_root}/{folder}"
