@@ -58,6 +58,22 @@ def test_trees_are_fitted_on_few_copies_of_equal_rows(spark):
     assert seen == [40, 20 * models.MOST_DRAWS]
 
 
+def test_equal_rows_of_a_large_table_are_drawn_in_fewer_groups(spark, monkeypatch):
+    monkeypatch.setattr(models, "FINEST_DRAW", 0.025)
+    seen = []
+
+    class Watched(RandomForestClassifier):
+        def _fit(self, dataset):
+            seen.append(dataset.agg(F.count("*"), F.sum("_weight")).first())
+            return super()._fit(dataset)
+
+    rows = spark.range(1000).select((F.col("id") % 20).cast("double").alias("x"), (F.col("id") % 20 > 7).cast("int").alias("y"))
+    estimator = Watched(featuresCol=models.FEATURES_COL, labelCol=models.LABEL_COL, numTrees=5, maxDepth=3, seed=1)
+    bundle = models.fit_model(rows, estimator, "f", "forest", models.FeatureSpec([], ["x"], "y")).bundle
+    assert tuple(seen[0]) == (40, 1000.0)
+    assert bundle.predict(rows).where("prediction != y").count() == 0
+
+
 def test_a_node_needs_enough_rows_and_not_enough_different_ones(spark):
     spec = models.FeatureSpec([], ["x"], "y")
     for copies, right in ((3, 6), (2, 2)):
