@@ -20,6 +20,14 @@ def test_nan_equals_nan_and_null_equals_null(spark):
     assert prepare.drop_duplicates(df).count() == 2
 
 
+def test_only_padded_labels_are_trimmed(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "strip_unicode_space", lambda text: F.raise_error(F.concat(F.lit("trimmed "), text)).cast("string"))
+    labels = spark.createDataFrame([("Satisfied",), ("NEUTRAL or dissatisfied",)], "s string")
+    assert sorted(r[0] for r in labels.select(prepare.label_code(F.col("s"))).collect()) == [0, 1]
+    with pytest.raises(Exception, match="trimmed"):
+        spark.createDataFrame([(" satisfied",)], "s string").select(prepare.label_code(F.col("s"))).collect()
+
+
 def test_label_coding_tolerates_case_and_unicode_padding(spark):
     df = spark.createDataFrame([(" SATISFIED ",), ("\tsatisfied\n",), ("Neutral or Dissatisfied",),
                                 (" neutral or dissatisfied\r\n",), ("neutral  or dissatisfied",)], "s string")
